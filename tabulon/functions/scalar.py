@@ -65,7 +65,8 @@ def to_double(col: Column | str) -> Column:
 def safe_corr_from_moments(sxy: Column, sxx: Column, syy: Column) -> Column:
     """Pearson correlation from co-moments, null for a constant side, clamped to [-1, 1]."""
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # greatest/least skip nulls, so clamp only a non-null value.
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def pearson(x: Column | str, y: Column | str) -> Column:
