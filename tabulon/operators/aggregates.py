@@ -65,22 +65,65 @@ def numeric_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def pairwise_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every unordered column pair, in one pass.
-
-    Each pair uses only rows where both columns are non-null.  The result is
-    ``col_a``, ``col_b`` (``col_a`` earlier in ``cols``), ``n`` and ``corr``.
+    """Pearson correlation of every unordered column pair, pairwise complete.
+
+    Each pair uses the rows where both columns are non-null.  A per-column
+    aggregate of hundreds of pairs would compile to one huge generated
+    method, so the co-moments are Gram matrices instead: a first pass takes
+    the column means (a shift that keeps the sums well conditioned), then
+    each partition multiplies its batch of centred values and presence masks
+    in NumPy and emits one partial-sum row per pair, and a grouped sum adds
+    the partitions.  Output: ``col_a``, ``col_b`` (``col_a`` earlier in
+    ``cols``), ``n`` and ``corr`` (null for fewer than two rows or a constant
+    side, clamped to [-1, 1]).
     """
-    aggs, rows = [], []
-    for i, a in enumerate(cols):
-        for j in range(i + 1, len(cols)):
-            b = cols[j]
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            aggs += [F.count_if(both).alias(f"n_{i}_{j}"), pearson(a, b).alias(f"r_{i}_{j}")]
-            rows.append(F.struct(
-                F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                F.col(f"n_{i}_{j}").alias("n"), F.col(f"r_{i}_{j}").alias("corr"),
-            ))
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+    import numpy as np
+    import pandas as pd
+
+    cols = list(cols)
+    d = len(cols)
+    means_row = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    means = np.array([means_row[f"m{i}"] if means_row[f"m{i}"] is not None else 0.0 for i in range(d)])
+    ia, ib = np.triu_indices(d, k=1)
+
+    def partial_sums(batches):
+        n = sa = sb = saa = sbb = sab = None
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=float, na_value=np.nan)
+            present = ~np.isnan(x)
+            xc = np.where(present, x - means, 0.0)
+            m = present.astype(float)
+            counts, firsts, squares, cross = m.T @ m, xc.T @ m, (xc * xc).T @ m, xc.T @ xc
+            parts = (counts[ia, ib], firsts[ia, ib], firsts[ib, ia], squares[ia, ib], squares[ib, ia], cross[ia, ib])
+            if n is None:
+                n, sa, sb, saa, sbb, sab = parts
+            else:
+                n, sa, sb, saa, sbb, sab = (u + v for u, v in zip((n, sa, sb, saa, sbb, sab), parts))
+        if n is not None:
+            yield pd.DataFrame({"pair": np.arange(len(ia), dtype=np.int32), "n": n.round().astype(np.int64),
+                                "sa": sa, "sb": sb, "saa": saa, "sbb": sbb, "sab": sab})
+
+    schema = "pair int, n bigint, sa double, sb double, saa double, sbb double, sab double"
+    numeric = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    sums = numeric.mapInPandas(partial_sums, schema).groupBy("pair").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")]
+    )
+    names = df.sparkSession.createDataFrame(
+        [(k, cols[a], cols[b]) for k, (a, b) in enumerate(zip(ia.tolist(), ib.tolist()))],
+        "pair int, col_a string, col_b string",
+    )
+    n = F.col("n")
+    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
+    va = F.col("saa") - F.col("sa") * F.col("sa") / n
+    vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    # A side is constant when its spread is rounding noise next to its sum of squares.
+    flat = (va <= F.col("saa") * 1e-12) | (vb <= F.col("sbb") * 1e-12)
+    r = F.when((n >= 2) & ~flat, cov / F.sqrt(va * vb))
+    out = F.broadcast(names).join(sums, "pair", "left")
+    return out.select(
+        "col_a", "col_b", F.coalesce(n, F.lit(0)).cast("long").alias("n"),
+        F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("corr"),
+    )
 
 
 def dense_rank_desc(df: DataFrame, col: str, rank_col: str, buckets: int = 64) -> DataFrame:
