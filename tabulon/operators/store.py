@@ -3,19 +3,29 @@
 A store is a folder holding immutable table versions and a commit log::
 
     <store>/<table>/v=<n>/     one Parquet folder per table and version
-    <store>/_log/              one row per commit: version, batch_id
+    <store>/_log/              one row per commit: version, batch_id, kind
 
 A commit first writes every table of the new version, then appends its log
-row; readers take the highest logged version.  A failed job therefore leaves
-at most an unlogged folder that no reader sees, nothing is ever overwritten,
+row; readers only see logged versions.  A failed job therefore leaves at
+most an unlogged folder that no reader sees, nothing is ever overwritten,
 and a batch id found in the log is not applied again.
+
+A commit is either a ``base`` (the full table) or, for tables whose rows
+combine by an associative rule such as a sum, a ``delta`` layered on the
+latest base.  Applying a batch then writes only rows the batch changed, and
+readers combine the base with the deltas after it; ``compact`` folds them
+into a new base when the layers pile up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+LOG_SCHEMA = "version bigint, batch_id string, kind string"
+
 
 class VersionedStore:
     def __init__(self, spark: SparkSession, path: str):
@@ -24,28 +34,42 @@ class VersionedStore:
 
     def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("version bigint, batch_id string").parquet(f"{self.path}/_log")
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_log")
         except Exception:  # no commit yet: the log folder does not exist
             return None
 
-    def current_version(self) -> int | None:
+    def _entries(self) -> list[tuple[int, str, str]]:
+        """Logged commits in version order (one small row per commit)."""
         log = self._log()
         if log is None:
-            return None
-        row = log.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+            return []
+        return sorted((int(r["version"]), r["batch_id"], r["kind"]) for r in log.collect())
+
+    def current_version(self) -> int | None:
+        entries = self._entries()
+        return entries[-1][0] if entries else None
 
     def has_batch(self, batch_id: str) -> bool:
-        log = self._log()
-        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return any(b == batch_id for _, b, _ in self._entries())
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
+        """One stored version of ``table`` (default: the latest)."""
         v = self.current_version() if version is None else version
         if v is None:
             raise ValueError(f"store {self.path} has no committed version")
         return self.spark.read.parquet(f"{self.path}/{table}/v={v}")
 
-    def commit(self, tables: dict, batch_id: str) -> int:
+    def read_layers(self, table: str) -> DataFrame:
+        """Rows of the latest base of ``table`` and of every delta committed after it."""
+        entries = self._entries()
+        bases = [v for v, _, kind in entries if kind == "base"]
+        if not bases:
+            raise ValueError(f"store {self.path} has no base version")
+        paths = [f"{self.path}/{table}/v={v}" for v, _, _ in entries if v >= bases[-1]]
+        return self.spark.read.parquet(*paths)
+
+    def commit(self, tables: dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]],
+               batch_id: str, kind: str = "base") -> int:
         """Write ``tables`` as the next version and log it under ``batch_id``.
 
         A value may be a callable taking the tables already written in this
@@ -60,7 +84,12 @@ class VersionedStore:
             frame.write.mode("errorifexists").parquet(f"{self.path}/{name}/v={version}")
             written[name] = self.spark.read.parquet(f"{self.path}/{name}/v={version}")
         entry = self.spark.range(1).select(
-            F.lit(version).cast("bigint").alias("version"), F.lit(batch_id).alias("batch_id")
+            F.lit(version).cast("bigint").alias("version"), F.lit(batch_id).alias("batch_id"),
+            F.lit(kind).alias("kind"),
         )
         entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
         return version
+
+    def compact(self, combine: dict[str, Callable[[DataFrame], DataFrame]], batch_id: str) -> int:
+        """Fold the latest base and its deltas into a new base, one combine rule per table."""
+        return self.commit({name: fn(self.read_layers(name)) for name, fn in combine.items()}, batch_id, "base")

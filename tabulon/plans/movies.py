@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions import keyed_fraction, split_tags
 from tabulon.operators.similarity import (
+    DEFAULT_PAIR_BUDGET,
     batch_pair_deltas,
     neighbours_of,
     pair_totals,
@@ -37,11 +38,15 @@ def _movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- similarity
 
-def pair_similarity(ratings: DataFrame, pair_budget: int | None = None) -> DataFrame:
-    """Pair table ``movie_a < movie_b``, ``score``, ``strength`` from rating rows."""
-    totals = user_item_totals(ratings)
-    pairs = pair_totals(totals) if pair_budget is None else pair_totals(totals, pair_budget)
-    return score_pairs(pairs)
+def pair_similarity(ratings: DataFrame, pair_budget: int = DEFAULT_PAIR_BUDGET) -> DataFrame:
+    """Pair table ``movie_a < movie_b``, ``score``, ``strength`` from rating rows.
+
+    Rated rows per user (a scan and a partial count) bound each user's item
+    count, so heavy users are found without recomputing the per-user totals.
+    """
+    rated = ratings.where(F.col("rating").isNotNull())
+    counts = rated.groupBy(F.col("user_id").alias("user")).agg(F.count("*").alias("n"))
+    return score_pairs(pair_totals(user_item_totals(rated), pair_budget, counts))
 
 
 def movie_pair_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,25 +173,35 @@ def create_pair_store(spark: SparkSession, path: str, ratings: DataFrame, batch_
 
 
 def apply_pair_batch(store: VersionedStore, batch_rows: DataFrame, batch_id: str) -> bool:
-    """Merge a batch of rating rows into the stored pair totals; False if already applied."""
+    """Add a batch of rating rows to the stored pair totals; False if it was already applied.
+
+    Pair sums are additive, so the batch is committed as a delta layer: the
+    batch's user-movie totals and the change of every pair it touches.  The
+    work and the written rows grow with the batch's users, not with the
+    stored pair table.
+    """
     if store.has_batch(batch_id):
         return False
-    old_items = store.read("user_items")
-    old_pairs = store.read("pairs")
     batch = user_item_totals(batch_rows)
-    deltas = batch_pair_deltas(old_items, batch)
-    pairs = sum_pair_totals(old_pairs.unionByName(deltas))
-    items = (
-        old_items.unionByName(batch)
-        .groupBy("user", "item")
-        .agg(F.sum("c").alias("c"), F.sum("s").alias("s"), F.sum("q").alias("q"))
-    )
-    store.commit({"pairs": pairs, "user_items": items}, batch_id)
+    store.commit({
+        "user_items": batch,
+        "pairs": lambda written: batch_pair_deltas(store.read_layers("user_items"), written["user_items"]),
+    }, batch_id, kind="delta")
     return True
 
 
+def _sum_items(items: DataFrame) -> DataFrame:
+    return items.groupBy("user", "item").agg(F.sum("c").alias("c"), F.sum("s").alias("s"), F.sum("q").alias("q"))
+
+
+def compact_pair_store(store: VersionedStore, batch_id: str) -> int:
+    """Fold the base and its delta layers into a new base version."""
+    return store.compact({"user_items": _sum_items, "pairs": sum_pair_totals}, batch_id)
+
+
 def read_pair_similarity(store: VersionedStore) -> DataFrame:
-    return score_pairs(store.read("pairs"))
+    """Current pair table: base and delta totals summed per pair, then scored."""
+    return score_pairs(sum_pair_totals(store.read_layers("pairs")))
 
 
 def update_pair_similarity(spark: SparkSession, tables_dir: str,

@@ -67,11 +67,13 @@ def test_batch_applied_twice_counts_once(spark, small_dir, tmp_path):
     store = movies.create_pair_store(spark, str(tmp_path / "store"), ratings.where(F.col("received_at") < cut), "b0")
     assert movies.apply_pair_batch(store, ratings.where(F.col("received_at") >= cut), "b1")
     assert not movies.apply_pair_batch(store, ratings.where(F.col("received_at") >= cut), "b1")
-    got = {(r.movie_a, r.movie_b): (r.score, r.strength) for r in movies.read_pair_similarity(store).collect()}
     full = {(r.movie_a, r.movie_b): (r.score, r.strength) for r in movies.pair_similarity(ratings).collect()}
-    assert got.keys() == full.keys()
-    for k, (s, n) in full.items():
-        assert got[k][1] == n and math.isclose(got[k][0], s, rel_tol=1e-9, abs_tol=1e-9)
+    for _ in range(2):
+        got = {(r.movie_a, r.movie_b): (r.score, r.strength) for r in movies.read_pair_similarity(store).collect()}
+        assert got.keys() == full.keys()
+        for k, (s, n) in full.items():
+            assert got[k][1] == n and math.isclose(got[k][0], s, rel_tol=1e-9, abs_tol=1e-9)
+        movies.compact_pair_store(store, "compact-1")
 
 
 def test_split_tags_rules(spark):
