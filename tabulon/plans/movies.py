@@ -9,6 +9,8 @@ same results over views named after the tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from tabulon.operators.similarity import (
     pair_totals,
     score_pairs,
     sum_pair_totals,
+    touched_item_totals,
     user_item_totals,
 )
 from tabulon.operators.store import VersionedStore
@@ -183,10 +186,14 @@ def apply_pair_batch(store: VersionedStore, batch_rows: DataFrame, batch_id: str
     if store.has_batch(batch_id):
         return False
     batch = user_item_totals(batch_rows)
-    store.commit({
-        "user_items": batch,
-        "pairs": lambda written: batch_pair_deltas(store.read_layers("user_items"), written["user_items"]),
-    }, batch_id, kind="delta")
+    staging = f"{store.path}/_staging/{uuid.uuid4().hex}"
+
+    def deltas(written: dict[str, DataFrame]) -> DataFrame:
+        # The touched users' old and new totals are read twice (salt check and join): write them once.
+        merged = write_table(touched_item_totals(store.read_layers("user_items"), written["user_items"]), staging)
+        return batch_pair_deltas(merged)
+
+    store.commit({"user_items": batch, "pairs": deltas}, batch_id, kind="delta")
     return True
 
 
