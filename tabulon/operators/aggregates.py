@@ -161,3 +161,52 @@ def dense_rank_desc(df: DataFrame, col: str, rank_col: str, buckets: int = 64) -
         *[df[c] for c in df.columns],
         F.coalesce(F.col(rank_col), F.lit(running + 1)).cast("long").alias(rank_col),
     )
+
+
+def group_all_numeric(df: DataFrame, keys: Sequence[str], stat: str = "max") -> DataFrame:
+    """Per group, ``max`` or ``avg`` of every numeric column, numeric keys included.
+
+    Output columns are named like Spark's ``groupBy().max()``: ``max(col)``.
+    """
+    fn = {"max": F.max, "avg": F.avg, "mean": F.avg, "min": F.min}[stat]
+    label = "avg" if stat == "mean" else stat
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, _NUMERIC)]
+    return df.groupBy(*keys).agg(*[fn(F.col(f"`{c}`")).alias(f"{label}({c})") for c in numeric])
+
+
+def column_range(df: DataFrame, col: str) -> DataFrame:
+    """Whole-table mean, maximum and minimum of one column."""
+    c = F.col(col)
+    return df.agg(F.avg(c).alias("mean"), F.max(c).alias("max"), F.min(c).alias("min"))
+
+
+def distinct_values(df: DataFrame, col: str) -> DataFrame:
+    """Sorted distinct non-null values as one array; meant for low-cardinality columns.
+
+    The distinct step is a grouped aggregate; only the distinct values reach
+    the final task that builds the array.
+    """
+    return df.select(col).where(F.col(col).isNotNull()).distinct().agg(
+        F.sort_array(F.collect_list(col)).alias("values")
+    )
+
+
+def count_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Number of rows meeting ``condition`` (a null condition does not count)."""
+    return df.agg(F.count_if(F.coalesce(condition, F.lit(False))).alias("n"))
+
+
+def percent_where(df: DataFrame, condition: Column) -> DataFrame:
+    """100 x matching rows / all rows (null rows included); null for an empty table."""
+    hits = F.count_if(F.coalesce(condition, F.lit(False)))
+    return df.agg(F.try_divide(hits * 100.0, F.count("*")).alias("pct"))
+
+
+def yearly_summary(df: DataFrame, date: str, aggs: dict[str, Column], keys: Sequence[str] = ()) -> DataFrame:
+    """Per calendar year of ``date`` (and optional keys): the given aggregates."""
+    return df.groupBy(*keys, F.year(date).alias("year")).agg(*[e.alias(n) for n, e in aggs.items()])
+
+
+def monthly_profile(df: DataFrame, date: str, col: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Mean of ``col`` per month of the year (1-12), all years pooled."""
+    return df.groupBy(*keys, F.month(date).alias("month")).agg(F.avg(col).alias(f"mean_{col}"))

@@ -11,11 +11,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, PCA, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabulon.functions import keyed_fraction
+
 
 def index_strings(df: DataFrame, cols: Sequence[str], handle_invalid: str = "error",
                   suffix: str = "_idx"):
@@ -89,5 +92,36 @@ def project(df: DataFrame, col: str, components: np.ndarray, out: str = "pcs") -
     return df.withColumn(out, F.array(*cols))
 
 
-def to_vector(col: str) -> F.Column:
+def to_vector(col: str) -> Column:
     return array_to_vector(F.col(col))
+
+
+def split(df: DataFrame, weights: Sequence[float], seed: int, key: str | None = None) -> list[DataFrame]:
+    """Disjoint parts of ``df`` in proportion to ``weights``.
+
+    With ``key`` each row's part comes from a keyed MD5 fraction of
+    ``'<seed>:<key>'``, so the split is the same on any partitioning and in
+    any engine with MD5.  Without a key Spark's seeded random split is used,
+    which can change with the partitioning of the input.
+    """
+    if key is None:
+        return df.randomSplit(list(weights), seed)
+    total = float(sum(weights))
+    h = keyed_fraction(f"{seed}:", F.col(key))
+    parts, low = [], 0.0
+    for i, w in enumerate(weights):
+        high = low + w / total
+        cond = (h >= F.lit(low)) & ((h < F.lit(high)) if i < len(weights) - 1 else F.lit(True))
+        parts.append(df.where(cond))
+        low = high
+    return parts
+
+
+def fit_pipeline(df: DataFrame, stages: Sequence):
+    """Fit ``stages`` in order; return (fitted pipeline, transformed rows).
+
+    The fitted stages are ``model.stages``, so a fit on training rows can be
+    applied to held-out rows with ``model.transform``.
+    """
+    model = Pipeline(stages=list(stages)).fit(df)
+    return model, model.transform(df)

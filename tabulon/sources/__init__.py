@@ -1,6 +1,6 @@
 """Readers for the input tables and text formats."""
 
-from tabulon.sources.files import read_csv, read_libsvm
+from tabulon.sources.files import read_csv, read_libsvm, to_vectors
 from tabulon.sources.tables import (
     SCHEMAS,
     TUMOR_COLUMNS,
@@ -17,4 +17,5 @@ __all__ = [
     "read_libsvm",
     "read_table",
     "table_path",
+    "to_vectors",
 ]

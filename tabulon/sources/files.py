@@ -1,10 +1,14 @@
-"""Text sources: headed CSV and LIBSVM files."""
+"""Text sources (headed CSV and LIBSVM files) and vector columns built from arrays."""
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabulon.functions import densify
+
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read a headed CSV file or folder.
@@ -31,3 +35,18 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None)
     if num_features is not None:
         reader = reader.option("numFeatures", num_features)
     return reader.load(path)
+
+
+def to_vectors(df: DataFrame, values: str, indices: str | None = None, size: str | int | None = None,
+               out: str = "features") -> DataFrame:
+    """Vector column from dense arrays, or from sparse index and value arrays.
+
+    Dense input is ``values`` alone.  Sparse input gives ``indices`` (0-based)
+    and a ``size`` column or constant; the vector is built at O(size) per row.
+    """
+    if indices is None:
+        return df.withColumn(out, array_to_vector(F.col(values)))
+    size_col = size if isinstance(size, str) else "_size"
+    frame = df if isinstance(size, str) else df.withColumn("_size", F.lit(int(size)))
+    dense = frame.withColumn(out, array_to_vector(densify(indices, values, size_col)))
+    return dense if isinstance(size, str) else dense.drop("_size")
