@@ -8,15 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def split_by_problem(df: DataFrame, problem: Column, reason_col: str = "reason") -> tuple[DataFrame, DataFrame]:
+def split_by_problem(df: DataFrame, problem: Column, reason_col: str = "reason",
+                     valid_when: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Split rows into (valid rows, quarantined rows with their reason).
 
     ``problem`` is null for a valid row and names the first failed check
-    otherwise.  Both outputs are plain filters over the same input, so each
-    is a single scan with no shuffle.
+    otherwise.  ``valid_when``, if given, states validity as a plain
+    predicate (which must agree with ``problem`` being null) so the scan can
+    use it for Parquet filter pushdown.  Both outputs are filters over the
+    same input, so each is a single scan with no shuffle.
     """
     tagged = df.withColumn(reason_col, problem)
-    valid = tagged.where(F.col(reason_col).isNull()).drop(reason_col)
+    valid = df.where(valid_when) if valid_when is not None else tagged.where(F.col(reason_col).isNull()).drop(reason_col)
     quarantined = tagged.where(F.col(reason_col).isNotNull())
     return valid, quarantined
 

@@ -69,19 +69,23 @@ class VersionedStore:
         return self.spark.read.parquet(*paths)
 
     def commit(self, tables: dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]],
-               batch_id: str, kind: str = "base") -> int:
+               batch_id: str, kind: str = "base", partition_by: dict[str, list[str]] | None = None) -> int:
         """Write ``tables`` as the next version and log it under ``batch_id``.
 
         A value may be a callable taking the tables already written in this
         commit (read back from storage), so later tables build on earlier ones
-        without recomputing them.
+        without recomputing them.  ``partition_by`` lays a table out in
+        partition folders by the named columns.
         """
         current = self.current_version()
         version = 0 if current is None else current + 1
         written: dict[str, DataFrame] = {}
         for name, df in tables.items():
             frame = df(written) if callable(df) else df
-            frame.write.mode("errorifexists").parquet(f"{self.path}/{name}/v={version}")
+            writer = frame.write.mode("errorifexists")
+            if partition_by and name in partition_by:
+                writer = writer.partitionBy(*partition_by[name])
+            writer.parquet(f"{self.path}/{name}/v={version}")
             written[name] = self.spark.read.parquet(f"{self.path}/{name}/v={version}")
         entry = self.spark.range(1).select(
             F.lit(version).cast("bigint").alias("version"), F.lit(batch_id).alias("batch_id"),
