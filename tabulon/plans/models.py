@@ -245,28 +245,43 @@ def reduce_tumor_scans(spark: SparkSession, tables_dir: str, k: int = 4) -> Data
 
 # ---------------------------------------------------------------- tuning
 
-def tune_points_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pick penalty, intercept and L1 share by validation RMSE; refit; predict test points.
+POINT_GRID = [{"reg": r, "fit_intercept": fi, "l1_ratio": a}
+              for r in (0.1, 0.01) for fi in (True, False) for a in (0.0, 0.5, 1.0)]
 
-    Twelve candidates in a fixed order: penalty (0.1, 0.01), then intercept
-    (on, off), then L1 share (0, 0.5, 1).  Validation scores are written as
-    a side table.
-    """
+
+def _tune_points(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(validation RMSE per grid point, test predictions of the refitted winner)."""
     rows = valid_points(spark, tables_dir).where(F.col("label").isNotNull()).select("point_id", "label", "features")
     is_test = _test_share("point_id") >= F.lit(0.9)
     is_val = _test_share("point_id", f"{SEED}:inner:") >= F.lit(0.8)
     train, test = rows.where(~is_test), rows.where(is_test)
-    grid = [{"reg": r, "fit_intercept": fi, "l1_ratio": a}
-            for r in (0.1, 0.01) for fi in (True, False) for a in (0.0, 0.5, 1.0)]
-    best, scores = pick_best(spark, train.where(~is_val), train.where(is_val), grid, "rmse", False,
+    best, scores = pick_best(spark, train.where(~is_val), train.where(is_val), POINT_GRID, "rmse", False,
                              lambda d, **p: fit_linear(d, **p))
-    out = new_output_dir(spark, "tune_points_rmse")
-    spark.createDataFrame(
-        [(g["reg"], g["fit_intercept"], g["l1_ratio"], s, i == best) for i, (g, s) in enumerate(zip(grid, scores))],
+    table = spark.createDataFrame(
+        [(g["reg"], g["fit_intercept"], g["l1_ratio"], s, i == best)
+         for i, (g, s) in enumerate(zip(POINT_GRID, scores))],
         "reg_param double, fit_intercept boolean, l1_ratio double, validation_rmse double, chosen boolean",
-    ).write.parquet(f"{out}/validation")
-    model = fit_linear(train, **grid[best])
-    return model.transform(test).select("point_id", "label", "prediction")
+    )
+    model = fit_linear(train, **POINT_GRID[best])
+    return table, model.transform(test).select("point_id", "label", "prediction")
+
+
+def tune_points_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pick penalty, intercept and L1 share by validation RMSE; refit; predict test points.
+
+    Twelve candidates in a fixed order: penalty (0.1, 0.01), then intercept
+    (on, off), then L1 share (0, 0.5, 1); the first of equal scores wins.
+    Validation scores are written as a side table.
+    """
+    scores, predictions = _tune_points(spark, tables_dir)
+    scores.write.parquet(f"{new_output_dir(spark, 'tune_points_rmse')}/validation")
+    return predictions
+
+
+def tune_points_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation RMSE of each of the twelve grid points of ``tune_points_rmse``, and the winner."""
+    scores, _ = _tune_points(spark, tables_dir)
+    return scores
 
 
 def tune_house_ridge(spark: SparkSession, tables_dir: str) -> DataFrame:

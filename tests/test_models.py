@@ -99,3 +99,12 @@ def test_segments_cover_rows(spark, small_dir):
     n = models.wholesale_rows(spark, small_dir).count()
     assert sum(r.size for r in report) == n and len(report) == 5
     assert all(len(r.center) == 11 for r in report)
+
+
+def test_tune_points_validation_marks_the_lowest(spark, small_dir):
+    rows = models.tune_points_validation(spark, small_dir).collect()
+    assert len(rows) == 12 and sum(r.chosen for r in rows) == 1
+    best = min(range(12), key=lambda i: (rows[i].validation_rmse, i))
+    assert rows[best].chosen
+    assert [(r.reg_param, r.fit_intercept, r.l1_ratio) for r in rows][:3] == [(0.1, True, 0.0), (0.1, True, 0.5),
+                                                                              (0.1, True, 1.0)]
