@@ -1,0 +1 @@
+"""Structured Streaming jobs over Parquet file streams, restartable from checkpoints."""

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabulon.plans import movies
-from tests.oracle import assert_matches_sql, duck
+from tests.sql_check import assert_matches_sql, duck
 from tests.util import dirs_fixture
 
 tables_dir = dirs_fixture("sf0.01", "odd")

@@ -1,7 +1,7 @@
 import pytest
 
 from tabulon.plans import features, profiles
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 from tests.util import dirs_fixture
 
 tables_dir = dirs_fixture("sf0.01", "odd")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabulon.plans import sellers
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 
 CASES = [
     (sellers.company_leaders, sellers.COMPANY_LEADERS_SQL),

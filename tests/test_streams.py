@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tabulon.sources import read_table
 from tabulon.streaming import ad_streams, rating_streams
 from tabulon.streaming.sources import read_update_log
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 
 
 def _landing_files(spark, tables_dir, table, order_col, parts, tmp_path):
