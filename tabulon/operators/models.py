@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabulon.functions import keyed_fraction
+
 
 def fit_linear(df: DataFrame, reg: float = 0.3, l1_ratio: float = 0.8, max_iter: int = 100,
                tol: float = 1e-6, fit_intercept: bool = True, features: str = "features", label: str = "label"):
@@ -105,6 +107,21 @@ def pick_best(spark: SparkSession, train: DataFrame, valid: DataFrame, candidate
     return best, scores
 
 
+def tune(df: DataFrame, key: str, candidates: Sequence[dict], fit, metric: str, higher_is_better: bool,
+         train_ratio: float = 0.8, seed: int = 12345):
+    """One hold-out round of tuning: fit each candidate on an inner split, keep the best, refit on all of ``df``.
+
+    The inner validation rows are those whose keyed fraction of
+    ``'<seed>:inner:<key>'`` is at least ``train_ratio``, so the split does not
+    depend on partitioning.  Returns (refitted model, index of the winner,
+    validation scores in candidate order).
+    """
+    is_val = keyed_fraction(f"{seed}:inner:", F.col(key)) >= F.lit(train_ratio)
+    best, scores = pick_best(df.sparkSession, df.where(~is_val), df.where(is_val), candidates, metric,
+                             higher_is_better, fit)
+    return fit(df, **candidates[best]), best, scores
+
+
 def fit_kmeans(df: DataFrame, k: int, seed: int = 1, max_iter: int = 20, tol: float = 1e-4,
                features: str = "features"):
     return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol=features,

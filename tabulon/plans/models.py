@@ -24,7 +24,7 @@ from tabulon.operators.models import (
     fit_kmeans,
     fit_linear,
     fit_logistic,
-    pick_best,
+    tune,
     scored_classes,
     training_history,
 )
@@ -253,16 +253,14 @@ def _tune_points(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
     """(validation RMSE per grid point, test predictions of the refitted winner)."""
     rows = valid_points(spark, tables_dir).where(F.col("label").isNotNull()).select("point_id", "label", "features")
     is_test = _test_share("point_id") >= F.lit(0.9)
-    is_val = _test_share("point_id", f"{SEED}:inner:") >= F.lit(0.8)
     train, test = rows.where(~is_test), rows.where(is_test)
-    best, scores = pick_best(spark, train.where(~is_val), train.where(is_val), POINT_GRID, "rmse", False,
-                             lambda d, **p: fit_linear(d, **p))
+    model, best, scores = tune(train, "point_id", POINT_GRID, lambda d, **p: fit_linear(d, **p), "rmse", False,
+                               train_ratio=0.8, seed=SEED)
     table = spark.createDataFrame(
         [(g["reg"], g["fit_intercept"], g["l1_ratio"], s, i == best)
          for i, (g, s) in enumerate(zip(POINT_GRID, scores))],
         "reg_param double, fit_intercept boolean, l1_ratio double, validation_rmse double, chosen boolean",
     )
-    model = fit_linear(train, **POINT_GRID[best])
     return table, model.transform(test).select("point_id", "label", "prediction")
 
 
@@ -288,12 +286,10 @@ def tune_house_ridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pick a ridge penalty (1000 or 0.1) by validation R-squared; refit; write test predictions."""
     rows = house_rows(spark, tables_dir).select("listing_id", F.col("price").alias("label"), "features")
     is_test = _test_share("listing_id") >= F.lit(0.7)
-    is_val = _test_share("listing_id", f"{SEED}:inner:") >= F.lit(0.8)
     train, test = rows.where(~is_test), rows.where(is_test)
     grid = [{"reg": 1000.0, "l1_ratio": 0.0}, {"reg": 0.1, "l1_ratio": 0.0}]
-    best, scores = pick_best(spark, train.where(~is_val), train.where(is_val), grid, "r2", True,
-                             lambda d, **p: fit_linear(d, **p))
-    model = fit_linear(train, **grid[best])
+    model, best, scores = tune(train, "listing_id", grid, lambda d, **p: fit_linear(d, **p), "r2", True,
+                               train_ratio=0.8, seed=SEED)
     write_table(model.transform(test).select("listing_id", "label", "prediction"),
                 f"{new_output_dir(spark, 'tune_house_ridge')}/test_predictions")
     return spark.createDataFrame(
