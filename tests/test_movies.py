@@ -35,6 +35,7 @@ def _ratings(spark, rows):
 
 
 def test_similarity_small_case(spark):
+    # made-up ratings with a zero denominator and a rater outside the pair
     df = _ratings(spark, [(1, 10, 3.0), (1, 20, 4.0), (2, 10, 4.0), (2, 20, 3.0), (3, 10, 5.0),
                           (3, 30, 1.0), (4, 20, 0.0), (4, 30, 0.0)])
     got = {(r.movie_a, r.movie_b): (round(r.score, 2), r.strength) for r in movies.pair_similarity(df).collect()}

@@ -34,6 +34,7 @@ def test_matches_sql(spark, tables_dir, job, sql):
 
 
 def test_leaders_small_case(spark):
+    # made-up sellers with a tie, a null amount and a null company
     df = spark.createDataFrame(
         [("a", "p", 10), ("a", "q", 10), ("a", "r", 4), ("b", "s", 6), ("b", "t", None), (None, "u", 5)],
         "company string, person string, amount bigint",
