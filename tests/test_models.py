@@ -108,3 +108,13 @@ def test_tune_points_validation_marks_the_lowest(spark, small_dir):
     assert rows[best].chosen
     assert [(r.reg_param, r.fit_intercept, r.l1_ratio) for r in rows][:3] == [(0.1, True, 0.0), (0.1, True, 0.5),
                                                                               (0.1, True, 1.0)]
+
+
+def test_penalised_logistic_beats_majority_class(spark, small_dir):
+    coefs = {r.term: r.coefficient for r in models.classify_points(spark, small_dir).collect()}
+    rows = models.valid_points(spark, small_dir).where("outcome IS NOT NULL") \
+        .select("outcome", vector_to_array("features").alias("f")).collect()
+    w = np.array([coefs[t] for t in models.POINT_FEATURES])
+    correct = sum(int((1 / (1 + math.exp(-(coefs["intercept"] + np.dot(w, r.f))))) > 0.5) == r.outcome for r in rows)
+    ones = sum(r.outcome for r in rows)
+    assert correct / len(rows) >= max(ones, len(rows) - ones) / len(rows)
