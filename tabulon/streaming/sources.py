@@ -52,10 +52,14 @@ def start_append(df: DataFrame, sink: str, checkpoint: str, available_now: bool
 
 
 def start_update_log(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Write an update-mode aggregate as an append-only log of changed keys per batch."""
+    """Write an update-mode aggregate as an append-only log of changed keys per batch.
+
+    Batch ``n`` lands in ``<sink>/updates/log_batch=<n>``.  A replayed batch
+    appends identical rows to its own folder, which readers collapse.
+    """
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{sink}/updates")
+        batch.write.mode("append").parquet(f"{sink}/updates/log_batch={batch_id}")
 
     writer = df.writeStream.outputMode("update").foreachBatch(append_batch) \
         .option("checkpointLocation", checkpoint)
@@ -64,8 +68,37 @@ def start_update_log(df: DataFrame, sink: str, checkpoint: str, available_now: b
     return writer.start()
 
 
+def _latest_snapshot(spark: SparkSession, sink: str) -> tuple[DataFrame | None, int]:
+    try:
+        snaps = spark.read.parquet(f"{sink}/snapshots")
+    except Exception:  # no snapshot written yet
+        return None, -1
+    upto = snaps.agg(F.max("upto")).first()[0]
+    return snaps.where(F.col("upto") == upto).drop("upto"), int(upto)
+
+
 def read_update_log(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
-    """Current table of an update log: for each key, its row from the latest batch."""
-    log = spark.read.parquet(f"{sink}/updates")
-    cols = [c for c in log.columns if c != "_batch"]
-    return latest_per_key(log.select("_batch", *cols), list(keys), ["_batch"]).select(*cols)
+    """Current table of an update log: for each key, its row from the latest batch.
+
+    Starts from the newest snapshot (see :func:`snapshot_update_log`) and
+    reads only the batch folders after it.
+    """
+    snapshot, upto = _latest_snapshot(spark, sink)
+    log = spark.read.parquet(f"{sink}/updates").where(F.col("log_batch") > F.lit(upto))
+    cols = [c for c in log.columns if c != "log_batch"]
+    if snapshot is not None:
+        log = log.unionByName(snapshot.select(*cols).withColumn("log_batch", F.lit(upto).cast(log.schema["log_batch"].dataType)))
+    return latest_per_key(log.select("log_batch", *cols), list(keys), ["log_batch"]).select(*cols)
+
+
+def snapshot_update_log(spark: SparkSession, sink: str, keys: Sequence[str]) -> int:
+    """Fold the log up to its newest batch into a snapshot; return that batch id.
+
+    Later reads start from the snapshot, so the rows a read touches stay
+    proportional to the table plus the batches since the last snapshot.
+    Nothing is deleted; old batch folders are simply no longer read.
+    """
+    upto = spark.read.parquet(f"{sink}/updates").agg(F.max("log_batch")).first()[0]
+    current = read_update_log(spark, sink, keys)
+    current.write.mode("errorifexists").parquet(f"{sink}/snapshots/upto={int(upto)}")
+    return int(upto)

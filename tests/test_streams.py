@@ -77,3 +77,16 @@ def test_ad_counts_with_late_rows(spark, small_dir, tmp_path):
 ], ids=["dedup", "daily", "ads"])
 def test_jobs_match_sql(spark, small_dir, job, sql):
     assert_matches_sql(job(spark, small_dir), small_dir, sql)
+
+
+def test_snapshot_then_more_batches(spark, small_dir, rating_files, tmp_path):
+    from tabulon.streaming.sources import snapshot_update_log
+
+    landing, sink, ck = str(tmp_path / "in"), str(tmp_path / "sink"), str(tmp_path / "ck")
+    _deliver(rating_files[:3], landing)
+    rating_streams.run_movie_daily_counts(spark, landing, sink, ck, glob="*.parquet", max_files_per_trigger=1)
+    snapshot_update_log(spark, sink, rating_streams.DAILY_KEYS)
+    _deliver(rating_files[3:], landing)
+    rating_streams.run_movie_daily_counts(spark, landing, sink, ck, glob="*.parquet", max_files_per_trigger=1)
+    out = read_update_log(spark, sink, rating_streams.DAILY_KEYS)
+    assert_matches_sql(out, small_dir, rating_streams.STREAM_MOVIE_DAILY_COUNTS_SQL)
