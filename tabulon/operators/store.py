@@ -59,6 +59,12 @@ class VersionedStore:
             raise ValueError(f"store {self.path} has no committed version")
         return self.spark.read.parquet(f"{self.path}/{table}/v={v}")
 
+    def delta_count(self) -> int:
+        """Number of delta commits on top of the latest base."""
+        entries = self._entries()
+        bases = [v for v, _, kind in entries if kind == "base"]
+        return sum(1 for v, _, kind in entries if kind == "delta" and bases and v > bases[-1])
+
     def read_layers(self, table: str) -> DataFrame:
         """Rows of the latest base of ``table`` and of every delta committed after it."""
         entries = self._entries()

@@ -175,13 +175,14 @@ def create_pair_store(spark: SparkSession, path: str, ratings: DataFrame, batch_
     return store
 
 
-def apply_pair_batch(store: VersionedStore, batch_rows: DataFrame, batch_id: str) -> bool:
+def apply_pair_batch(store: VersionedStore, batch_rows: DataFrame, batch_id: str, max_layers: int = 8) -> bool:
     """Add a batch of rating rows to the stored pair totals; False if it was already applied.
 
     Pair sums are additive, so the batch is committed as a delta layer: the
     batch's user-movie totals and the change of every pair it touches.  The
     work and the written rows grow with the batch's users, not with the
-    stored pair table.
+    stored pair table.  Once ``max_layers`` deltas sit on the base they are
+    folded into a new base, which bounds the work of every read.
     """
     if store.has_batch(batch_id):
         return False
@@ -194,6 +195,8 @@ def apply_pair_batch(store: VersionedStore, batch_rows: DataFrame, batch_id: str
         return batch_pair_deltas(merged)
 
     store.commit({"user_items": batch, "pairs": deltas}, batch_id, kind="delta")
+    if store.delta_count() >= max_layers:
+        compact_pair_store(store, f"compact-after:{batch_id}")
     return True
 
 

@@ -67,6 +67,7 @@ def test_batch_applied_twice_counts_once(spark, small_dir, tmp_path):
     cut = F.lit("2018-01-01 00:00:00").cast("timestamp_ntz")
     store = movies.create_pair_store(spark, str(tmp_path / "store"), ratings.where(F.col("received_at") < cut), "b0")
     assert movies.apply_pair_batch(store, ratings.where(F.col("received_at") >= cut), "b1")
+    assert store.delta_count() == 1
     assert not movies.apply_pair_batch(store, ratings.where(F.col("received_at") >= cut), "b1")
     full = {(r.movie_a, r.movie_b): (r.score, r.strength) for r in movies.pair_similarity(ratings).collect()}
     for _ in range(2):
