@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions import densify, hour, keyed_fraction, length, sparse_problem
@@ -189,11 +189,15 @@ def ad_test_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_ad_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Confusion matrix and accuracy of the click model on held-out views."""
-    scores = write_table(ad_test_scores(spark, tables_dir), f"{new_output_dir(spark, 'classify_ad_views')}/scores")
-    cm = confusion_matrix(scores, "clicked_on_ad", "predicted")
-    acc = scores.agg(F.avg((F.col("clicked_on_ad") == F.col("predicted")).cast("double")).alias("accuracy")).first()
-    return cm.withColumn("accuracy", F.lit(acc["accuracy"]).cast("double"))
+    """Confusion matrix and accuracy of the click model on held-out views.
+
+    Accuracy comes from the four matrix cells (a window over that tiny
+    table), so the scored rows are aggregated once.
+    """
+    cm = confusion_matrix(ad_test_scores(spark, tables_dir), "clicked_on_ad", "predicted")
+    whole = Window.partitionBy()
+    correct = F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("n")).otherwise(F.lit(0))).over(whole)
+    return cm.withColumn("accuracy", F.try_divide(correct.cast("double"), F.sum("n").over(whole)))
 
 
 def ad_click_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
