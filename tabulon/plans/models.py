@@ -10,6 +10,7 @@ folder.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -142,9 +143,8 @@ def passenger_test_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("passenger_id", "survived", F.col("p").alias("probability"), "predicted")
 
 
-def _logistic_stage():
-    from pyspark.ml.classification import LogisticRegression
-
+def _logistic_stage() -> LogisticRegression:
+    """Unpenalised binomial logistic regression, at most 100 iterations."""
     return LogisticRegression(maxIter=100, regParam=0.0, tol=1e-6, family="binomial")
 
 
