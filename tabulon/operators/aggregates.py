@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabulon.functions import pearson
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -77,9 +79,6 @@ def pairwise_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     ``cols``), ``n`` and ``corr`` (null for fewer than two rows or a constant
     side, clamped to [-1, 1]).
     """
-    import numpy as np
-    import pandas as pd
-
     cols = list(cols)
     d = len(cols)
     means_row = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()

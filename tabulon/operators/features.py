@@ -13,8 +13,8 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, PCA, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.functions import keyed_fraction
@@ -84,7 +84,7 @@ def project(df: DataFrame, col: str, components: np.ndarray, out: str = "pcs") -
     feature count), so the projection is a per-row expression with no join.
     """
     x = vector_to_array(F.col(col)) if dict(df.dtypes)[col] == "vector" else F.col(col)
-    d, k = components.shape
+    k = components.shape[1]
     cols = []
     for j in range(k):
         w = F.array(*[F.lit(float(v)) for v in components[:, j]])
@@ -92,10 +92,6 @@ def project(df: DataFrame, col: str, components: np.ndarray, out: str = "pcs") -
     return df.withColumn(out, F.array(*cols))
 
 
-def to_vector(col: str) -> Column:
-    return array_to_vector(F.col(col))
-
-
 def split(df: DataFrame, weights: Sequence[float], seed: int, key: str | None = None) -> list[DataFrame]:
     """Disjoint parts of ``df`` in proportion to ``weights``.
 

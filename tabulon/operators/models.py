@@ -17,7 +17,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tabulon.functions import keyed_fraction
 
@@ -159,8 +158,6 @@ def cluster_report(model, df: DataFrame, features: str = "features") -> tuple[Da
     return report, rows.drop("_sq")
 
 
-DOUBLE_ARRAY = T.ArrayType(T.DoubleType())
-
 
 def training_fit(spark: SparkSession, model) -> DataFrame:
     """RMSE and R-squared of a linear fit on its own training rows."""
