@@ -122,3 +122,9 @@ def test_approx_pairs_subset_with_exact_values(spark, tables_dir):
     assert len(got) >= 0.9 * len(exact)
     for k, (s, n) in got.items():
         assert n == exact[k][1] and math.isclose(s, exact[k][0], rel_tol=1e-9)
+
+
+def test_target_rows_of_all_targets_equal_similar_movies(spark, tables_dir):
+    one = [(r.rank, r.movie_id, r.strength) for r in movies.similar_movies(spark, tables_dir).orderBy("rank").collect()]
+    every = movies.similar_movies_all_targets(spark, tables_dir).where("movie_id = 7").orderBy("rank").collect()
+    assert one == [(r.rank, r.neighbour_id, r.strength) for r in every]
