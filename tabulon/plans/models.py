@@ -47,20 +47,28 @@ def _test_share(id_col: str, prefix: str = f"{SEED}:") -> F.Column:
 
 # ---------------------------------------------------------------- regression reports
 
-def _regression_report(spark: SparkSession, rows: DataFrame, label: str, features: list[str], id_cols: list[str],
-                       job: str, names: list[str] | None = None) -> DataFrame:
-    """Fit elastic net (0.3, L1 share 0.8) on all rows; write residuals; return the coefficient table."""
+def _fit_report(spark: SparkSession, rows: DataFrame, label: str, features: list[str], id_cols: list[str],
+                names: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Fit elastic net (0.3, L1 share 0.8) on all rows: (coefficient table, per-row residuals)."""
     data = rows.select(*id_cols, F.col(label).alias("label"), "features")
     model = fit_linear(data)
     summary = model.summary
     residuals = model.transform(data).select(*id_cols, (F.col("label") - F.col("prediction")).alias("residual"))
-    write_table(residuals, f"{new_output_dir(spark, job)}/residuals")
-    return coefficient_rows(
+    report = coefficient_rows(
         spark, model, names or features,
         {"n_rows": int(summary.numInstances), "train_rmse": float(summary.rootMeanSquaredError),
          "train_r2": float(summary.r2)},
         "n_rows bigint, train_rmse double, train_r2 double",
     )
+    return report, residuals
+
+
+def _regression_report(spark: SparkSession, rows: DataFrame, label: str, features: list[str], id_cols: list[str],
+                       job: str, names: list[str] | None = None) -> DataFrame:
+    """Coefficient table of the fit; the residuals are written beside it."""
+    report, residuals = _fit_report(spark, rows, label, features, id_cols, names)
+    write_table(residuals, f"{new_output_dir(spark, job)}/residuals")
+    return report
 
 
 def house_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,6 +82,12 @@ def regress_house_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
                               "regress_house_prices")
 
 
+def house_price_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price minus fitted price for every listing used by ``regress_house_prices``."""
+    _, residuals = _fit_report(spark, house_rows(spark, tables_dir), "price", HOUSE_FEATURES, ["listing_id"])
+    return residuals
+
+
 def linear_training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Objective per iteration of the house-price elastic-net fit."""
     rows = house_rows(spark, tables_dir).select(F.col("price").alias("label"), "features")
@@ -219,20 +233,31 @@ def wholesale_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "wholesale_spend").na.drop(how="any", subset=cols)
 
 
-def segment_wholesale(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """Five-means on one-hot codes and unscaled spend; writes each customer's cluster."""
+def _segments(spark: SparkSession, tables_dir: str, k: int) -> tuple[DataFrame, DataFrame]:
+    """(one row per cluster, each customer's cluster) of the wholesale k-means."""
     pipeline = Pipeline(stages=[
         OneHotEncoder(inputCols=["channel", "region"], outputCols=["channel_vec", "region_vec"], dropLast=True),
         VectorAssembler(inputCols=["channel_vec", "region_vec", *WHOLESALE_SPEND_COLUMNS], outputCol="features"),
     ])
     rows = wholesale_rows(spark, tables_dir)
     feats = pipeline.fit(rows).transform(rows).select("customer_id", "features")
-    model = fit_kmeans(feats, k=k)
-    report, assigned = cluster_report(model, feats)
-    write_table(assigned.select("customer_id", "cluster"), f"{new_output_dir(spark, 'segment_wholesale')}/assignments")
+    report, assigned = cluster_report(fit_kmeans(feats, k=k), feats)
+    return report, assigned.select("customer_id", "cluster")
+
+
+def segment_wholesale(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Five-means on one-hot codes and unscaled spend; writes each customer's cluster."""
+    report, assigned = _segments(spark, tables_dir, k)
+    write_table(assigned, f"{new_output_dir(spark, 'segment_wholesale')}/assignments")
     return report
 
 
+def wholesale_segment_assignments(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Each wholesale customer's cluster in the five-means segmentation (clusters numbered by centre)."""
+    _, assigned = _segments(spark, tables_dir, k)
+    return assigned
+
+
 def reduce_points(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Top-3 principal components of the dense points, projected without centring."""
     rows = valid_points(spark, tables_dir).select("point_id", "features")

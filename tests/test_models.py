@@ -118,3 +118,18 @@ def test_penalised_logistic_beats_majority_class(spark, small_dir):
     correct = sum(int((1 / (1 + math.exp(-(coefs["intercept"] + np.dot(w, r.f))))) > 0.5) == r.outcome for r in rows)
     ones = sum(r.outcome for r in rows)
     assert correct / len(rows) >= max(ones, len(rows) - ones) / len(rows)
+
+
+def test_residuals_match_training_rmse(spark, small_dir):
+    report = models.regress_house_prices(spark, small_dir).first()
+    res = [r.residual for r in models.house_price_residuals(spark, small_dir).collect()]
+    assert len(res) == report.n_rows
+    assert math.isclose(math.sqrt(sum(x * x for x in res) / len(res)), report.train_rmse, rel_tol=1e-6)
+
+
+def test_segment_assignments_match_sizes(spark, small_dir):
+    sizes = {r.cluster: r.size for r in models.segment_wholesale(spark, small_dir).collect()}
+    counts = {}
+    for r in models.wholesale_segment_assignments(spark, small_dir).collect():
+        counts[r.cluster] = counts.get(r.cluster, 0) + 1
+    assert counts == sizes
