@@ -75,7 +75,11 @@ MOVIE_PAIR_SIMILARITY_SQL = _PAIRS_CTE + "SELECT movie_a, movie_b, score, streng
 
 
 def rank_neighbours(cands: DataFrame, k: int) -> DataFrame:
-    """Order by score rounded to 9 places, then strength, then id; keep k; number 1..k."""
+    """Order by score rounded to 9 places, then strength, then id; keep k; number 1..k.
+
+    The limit runs first (a per-partition top-k), so the numbering window
+    sees only k rows.
+    """
     return cands.orderBy(
         F.round("score", 9).desc(), F.col("strength").desc(), F.col("movie_id").asc()
     ).limit(k).withColumn(
@@ -237,6 +241,7 @@ def popular_movies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
     """The k movies with the most rating rows (all rows count), with titles."""
     counts = _ratings(spark, tables_dir).groupBy("movie_id").agg(F.count("*").alias("n_ratings"))
     order = [F.col("n_ratings").desc(), F.col("movie_id").asc()]
+    # Per-partition top-k first; the numbering window then sees only k rows.
     top = counts.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     titles = _movies(spark, tables_dir).select("movie_id", "title")
     return top.join(titles, "movie_id", "left").select("rank", "movie_id", "title", "n_ratings")
