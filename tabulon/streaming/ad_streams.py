@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.session import new_output_dir
@@ -11,6 +11,12 @@ from tabulon.streaming.sources import read_update_log, start_update_log, table_s
 HOURLY_KEYS = ["country", "window_start"]
 
 
+def _hour_start(col: str) -> Column:
+    """Start of the hour of a ``timestamp_ntz`` as ``timestamp_ntz``, independent of the session time zone."""
+    v = F.col(col)
+    return F.make_timestamp_ntz(F.year(v), F.month(v), F.dayofmonth(v), F.hour(v), F.lit(0), F.lit(0))
+
+
 def hourly_clicks(views: DataFrame, lateness: str = "11 days") -> DataFrame:
     """Running views and clicks per (country, hour window of ``viewed_at``); null country is a group.
 
@@ -18,7 +24,7 @@ def hourly_clicks(views: DataFrame, lateness: str = "11 days") -> DataFrame:
     window's state ``lateness`` behind the latest window seen, then retires it.
     """
     return (
-        views.withColumn("window_start", F.date_trunc("hour", "viewed_at"))
+        views.withColumn("window_start", _hour_start("viewed_at"))
         .withColumn("_window_ts", F.col("window_start").cast("timestamp"))
         .withWatermark("_window_ts", lateness)
         .groupBy("country", "window_start", "_window_ts")
