@@ -128,3 +128,24 @@ def test_target_rows_of_all_targets_equal_similar_movies(spark, tables_dir):
     one = [(r.rank, r.movie_id, r.strength) for r in movies.similar_movies(spark, tables_dir).orderBy("rank").collect()]
     every = movies.similar_movies_all_targets(spark, tables_dir).where("movie_id = 7").orderBy("rank").collect()
     assert one == [(r.rank, r.neighbour_id, r.strength) for r in every]
+
+
+def test_salting_without_broadcast_gives_the_same_pairs(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from tabulon.operators import similarity as sim
+    from tabulon.sources import read_table
+
+    ratings = read_table(spark, small_dir, "movie_ratings")
+    totals = sim.user_item_totals(ratings)
+    counts = sim.rows_per_user(totals)
+    salts = sim.heavy_user_salts(counts, counts, pair_budget=300, max_broadcast_rows=1)
+    assert salts is not None
+    joined = sim.salted_user_join(totals, totals, salts).where(F.col("item_l") < F.col("item_r"))
+    pairs = sim.sum_pair_totals(joined.select(
+        F.col("item_l").alias("item_a"), F.col("item_r").alias("item_b"),
+        (F.col("c_l") * F.col("c_r")).alias("n"), (F.col("s_l") * F.col("s_r")).alias("sxy"),
+        (F.col("c_r") * F.col("q_l")).alias("sxx"), (F.col("c_l") * F.col("q_r")).alias("syy")))
+    got = {(r.movie_a, r.movie_b): r.strength for r in sim.score_pairs(pairs).collect()}
+    want = {(r.movie_a, r.movie_b): r.strength for r in movies.pair_similarity(ratings).collect()}
+    assert got == want
