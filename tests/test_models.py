@@ -133,3 +133,21 @@ def test_segment_assignments_match_sizes(spark, small_dir):
     for r in models.wholesale_segment_assignments(spark, small_dir).collect():
         counts[r.cluster] = counts.get(r.cluster, 0) + 1
     assert counts == sizes
+
+
+def test_logistic_on_one_category_gives_its_positive_rate(spark):
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer
+
+    from tabulon.operators.features import fit_pipeline
+    from tabulon.operators.models import fit_logistic, scored_classes
+
+    # made-up labelled rows: category a is positive 3 times in 4, b once in 4, c never in 2
+    rows = [("a", 1.0), ("a", 1.0), ("a", 1.0), ("a", 0.0), ("b", 1.0), ("b", 0.0), ("b", 0.0), ("b", 0.0),
+            ("c", 0.0), ("c", 0.0)]
+    df = spark.createDataFrame(rows, "cat string, label double")
+    _, feats = fit_pipeline(df, [StringIndexer(inputCol="cat", outputCol="idx"),
+                                 OneHotEncoder(inputCol="idx", outputCol="features", dropLast=True)])
+    model = fit_logistic(feats)
+    got = {r.cat: r.p for r in scored_classes(model.transform(feats)).select("cat", "p").distinct().collect()}
+    assert math.isclose(got["a"], 0.75, abs_tol=1e-3) and math.isclose(got["b"], 0.25, abs_tol=1e-3)
+    assert got["c"] < 0.01
