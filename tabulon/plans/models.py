@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabulon.functions import densify, hour, keyed_fraction, length, sparse_problem
+from tabulon.functions import densify, hour, keyed_fraction, length, sparse_problem, to_double
 from tabulon.operators.features import assemble, pca_components, project
 from tabulon.operators.models import (
     cluster_report,
@@ -119,7 +119,7 @@ def regress_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classify_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Elastic-net logistic regression (0.3, L1 share 0.8) of ``outcome`` on the dense points."""
     rows = valid_points(spark, tables_dir).where(F.col("outcome").isNotNull()) \
-        .select(F.col("outcome").cast("double").alias("label"), "features")
+        .select(to_double("outcome").alias("label"), "features")
     model = fit_logistic(rows, reg=0.3, l1_ratio=0.8)
     s = model.summary
     return coefficient_rows(
@@ -141,7 +141,7 @@ def passenger_test_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     cols = ["survived", *PASSENGER_NUMERIC, *PASSENGER_CATEGORIES]
     rows = read_table(spark, tables_dir, "passengers").select("passenger_id", *cols).na.drop(how="any", subset=cols)
-    rows = rows.withColumn("label", F.col("survived").cast("double"))
+    rows = rows.withColumn("label", to_double("survived"))
     is_test = _test_share("passenger_id") >= F.lit(0.7)
     train, test = rows.where(~is_test), rows.where(is_test)
     pipeline = Pipeline(stages=[
@@ -186,7 +186,7 @@ def ad_test_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     cols = ["clicked_on_ad", *AD_NUMERIC_FIRST, "city", "male", "country", "hour"]
     rows = views.select("view_id", *cols).na.drop(how="any", subset=cols) \
-        .withColumn("label", F.col("clicked_on_ad").cast("double"))
+        .withColumn("label", to_double("clicked_on_ad"))
     is_test = _test_share("view_id") >= F.lit(0.7)
     train, test = rows.where(~is_test), rows.where(is_test)
     pipeline = Pipeline(stages=[
