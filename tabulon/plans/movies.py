@@ -26,6 +26,7 @@ from tabulon.operators.similarity import (
     user_item_totals,
 )
 from tabulon.operators.store import VersionedStore
+from tabulon.operators.tables import filter_compare
 from tabulon.operators.windows import top_k_per_group
 from tabulon.session import new_output_dir, write_table
 from tabulon.sources import read_table
@@ -120,7 +121,7 @@ FROM t LEFT JOIN movies m USING (movie_id) WHERE t.rank <= 10
 
 def neighbour_table(pairs: DataFrame, min_score: float, min_strength: int, k: int) -> DataFrame:
     """Each movie's top-k neighbours from a pair table (a pair serves both its movies)."""
-    kept = pairs.where((F.col("score") > F.lit(min_score)) & (F.col("strength") > F.lit(min_strength)))
+    kept = filter_compare(pairs, F.col("score") > F.lit(min_score), F.col("strength") > F.lit(min_strength))
     both = kept.select(
         F.col("movie_a").alias("movie_id"), F.col("movie_b").alias("neighbour_id"), "score", "strength"
     ).unionByName(kept.select(
@@ -160,7 +161,7 @@ def approx_similar_pairs(spark: SparkSession, tables_dir: str, min_score: float
     and value is exact and recall is 1.
     """
     pairs = pair_similarity(_ratings(spark, tables_dir))
-    return pairs.where((F.col("score") > F.lit(min_score)) & (F.col("strength") > F.lit(min_strength)))
+    return filter_compare(pairs, F.col("score") > F.lit(min_score), F.col("strength") > F.lit(min_strength))
 
 
 # ---------------------------------------------------------------- incremental pairs
