@@ -25,6 +25,7 @@ from tabulon.operators.similarity import (
     touched_item_totals,
     user_item_totals,
 )
+from tabulon.operators.joins import attach_titles
 from tabulon.operators.store import VersionedStore
 from tabulon.operators.tables import filter_compare
 from tabulon.operators.windows import top_k_per_group
@@ -103,8 +104,8 @@ def similar_movies(spark: SparkSession, tables_dir: str, target: int = 7, min_sc
         (F.col("score") > F.lit(min_score)) & (F.col("strength") > F.lit(min_strength))
     ).select(F.col("item").alias("movie_id"), "score", "strength")
     top = rank_neighbours(cands, k)
-    titles = _movies(spark, tables_dir).select("movie_id", "title")
-    return top.join(titles, "movie_id", "left").select("rank", "movie_id", "title", "score", "strength")
+    return attach_titles(top, _movies(spark, tables_dir), "movie_id").select(
+        "rank", "movie_id", "title", "score", "strength")
 
 
 SIMILAR_MOVIES_SQL = _PAIRS_CTE + """,
@@ -244,8 +245,7 @@ def popular_movies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
     order = [F.col("n_ratings").desc(), F.col("movie_id").asc()]
     # Per-partition top-k first; the numbering window then sees only k rows.
     top = counts.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    titles = _movies(spark, tables_dir).select("movie_id", "title")
-    return top.join(titles, "movie_id", "left").select("rank", "movie_id", "title", "n_ratings")
+    return attach_titles(top, _movies(spark, tables_dir), "movie_id").select("rank", "movie_id", "title", "n_ratings")
 
 
 POPULAR_MOVIES_SQL = """
