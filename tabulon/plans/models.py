@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions import densify, hour, keyed_fraction, length, sparse_problem, to_double
@@ -25,9 +25,10 @@ from tabulon.operators.models import (
     fit_kmeans,
     fit_linear,
     fit_logistic,
-    tune,
+    residuals,
     scored_classes,
     training_history,
+    tune,
 )
 from tabulon.operators.quality import split_by_problem
 from tabulon.plans.features import complete_scans, scaled_scans
@@ -41,7 +42,7 @@ SHOPPER_FEATURES = ["avg_session_length", "time_on_app", "time_on_website", "len
 POINT_FEATURES = [f"x{i}" for i in range(10)]
 
 
-def _test_share(id_col: str, prefix: str = f"{SEED}:") -> F.Column:
+def _test_share(id_col: str, prefix: str = f"{SEED}:") -> Column:
     return keyed_fraction(prefix, F.col(id_col))
 
 
@@ -53,21 +54,21 @@ def _fit_report(spark: SparkSession, rows: DataFrame, label: str, features: list
     data = rows.select(*id_cols, F.col(label).alias("label"), "features")
     model = fit_linear(data)
     summary = model.summary
-    residuals = model.transform(data).select(*id_cols, (F.col("label") - F.col("prediction")).alias("residual"))
+    per_row = residuals(model, data, id_cols)
     report = coefficient_rows(
         spark, model, names or features,
         {"n_rows": int(summary.numInstances), "train_rmse": float(summary.rootMeanSquaredError),
          "train_r2": float(summary.r2)},
         "n_rows bigint, train_rmse double, train_r2 double",
     )
-    return report, residuals
+    return report, per_row
 
 
 def _regression_report(spark: SparkSession, rows: DataFrame, label: str, features: list[str], id_cols: list[str],
                        job: str, names: list[str] | None = None) -> DataFrame:
     """Coefficient table of the fit; the residuals are written beside it."""
-    report, residuals = _fit_report(spark, rows, label, features, id_cols, names)
-    write_table(residuals, f"{new_output_dir(spark, job)}/residuals")
+    report, per_row = _fit_report(spark, rows, label, features, id_cols, names)
+    write_table(per_row, f"{new_output_dir(spark, job)}/residuals")
     return report
 
 
@@ -84,8 +85,8 @@ def regress_house_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def house_price_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price minus fitted price for every listing used by ``regress_house_prices``."""
-    _, residuals = _fit_report(spark, house_rows(spark, tables_dir), "price", HOUSE_FEATURES, ["listing_id"])
-    return residuals
+    _, per_row = _fit_report(spark, house_rows(spark, tables_dir), "price", HOUSE_FEATURES, ["listing_id"])
+    return per_row
 
 
 def linear_training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
