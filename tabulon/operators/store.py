@@ -2,13 +2,14 @@
 
 A store is a folder holding immutable table versions and a commit log::
 
-    <store>/<table>/v=<n>/     one Parquet folder per table and version
-    <store>/_log/              one row per commit: version, batch_id, kind
+    <store>/<table>/v=<n>-<attempt>/   one Parquet folder per table, version and attempt
+    <store>/_log/                      one row per commit: version, batch_id, kind, attempt
 
-A commit first writes every table of the new version, then appends its log
-row; readers only see logged versions.  A failed job therefore leaves at
-most an unlogged folder that no reader sees, nothing is ever overwritten,
-and a batch id found in the log is not applied again.
+A commit first writes every table of the new version under a fresh attempt
+id, then appends its log row; readers only see logged attempts.  A failed
+job therefore leaves at most an unlogged folder that no reader sees and that
+a retry never collides with, nothing is ever overwritten, and a batch id
+found in the log is not applied again.
 
 A commit is either a ``base`` (the full table) or, for tables whose rows
 combine by an associative rule such as a sum, a ``delta`` layered on the
@@ -19,12 +20,13 @@ into a new base when the layers pile up.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "version bigint, batch_id string, kind string"
+LOG_SCHEMA = "version bigint, batch_id string, kind string, attempt string"
 
 
 class VersionedStore:
@@ -38,40 +40,46 @@ class VersionedStore:
         except Exception:  # no commit yet: the log folder does not exist
             return None
 
-    def _entries(self) -> list[tuple[int, str, str]]:
+    def _entries(self) -> list[tuple[int, str, str, str]]:
         """Logged commits in version order (one small row per commit)."""
         log = self._log()
         if log is None:
             return []
-        return sorted((int(r["version"]), r["batch_id"], r["kind"]) for r in log.collect())
+        return sorted((int(r["version"]), r["batch_id"], r["kind"], r["attempt"]) for r in log.collect())
 
     def current_version(self) -> int | None:
         entries = self._entries()
         return entries[-1][0] if entries else None
 
     def has_batch(self, batch_id: str) -> bool:
-        return any(b == batch_id for _, b, _ in self._entries())
+        return any(e[1] == batch_id for e in self._entries())
+
+    def version_path(self, table: str, version: int | None = None) -> str:
+        """Folder of one logged version of ``table`` (default: the latest)."""
+        entries = self._entries()
+        if not entries:
+            raise ValueError(f"store {self.path} has no committed version")
+        v = entries[-1][0] if version is None else version
+        attempt = next(e[3] for e in entries if e[0] == v)
+        return f"{self.path}/{table}/v={v}-{attempt}"
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
         """One stored version of ``table`` (default: the latest)."""
-        v = self.current_version() if version is None else version
-        if v is None:
-            raise ValueError(f"store {self.path} has no committed version")
-        return self.spark.read.parquet(f"{self.path}/{table}/v={v}")
+        return self.spark.read.parquet(self.version_path(table, version))
 
     def delta_count(self) -> int:
         """Number of delta commits on top of the latest base."""
         entries = self._entries()
-        bases = [v for v, _, kind in entries if kind == "base"]
-        return sum(1 for v, _, kind in entries if kind == "delta" and bases and v > bases[-1])
+        bases = [e[0] for e in entries if e[2] == "base"]
+        return sum(1 for e in entries if e[2] == "delta" and bases and e[0] > bases[-1])
 
     def read_layers(self, table: str) -> DataFrame:
         """Rows of the latest base of ``table`` and of every delta committed after it."""
         entries = self._entries()
-        bases = [v for v, _, kind in entries if kind == "base"]
+        bases = [e[0] for e in entries if e[2] == "base"]
         if not bases:
             raise ValueError(f"store {self.path} has no base version")
-        paths = [f"{self.path}/{table}/v={v}" for v, _, _ in entries if v >= bases[-1]]
+        paths = [f"{self.path}/{table}/v={e[0]}-{e[3]}" for e in entries if e[0] >= bases[-1]]
         return self.spark.read.parquet(*paths)
 
     def commit(self, tables: dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]],
@@ -85,17 +93,19 @@ class VersionedStore:
         """
         current = self.current_version()
         version = 0 if current is None else current + 1
+        attempt = uuid.uuid4().hex
         written: dict[str, DataFrame] = {}
         for name, df in tables.items():
             frame = df(written) if callable(df) else df
             writer = frame.write.mode("errorifexists")
             if partition_by and name in partition_by:
                 writer = writer.partitionBy(*partition_by[name])
-            writer.parquet(f"{self.path}/{name}/v={version}")
-            written[name] = self.spark.read.parquet(f"{self.path}/{name}/v={version}")
+            folder = f"{self.path}/{name}/v={version}-{attempt}"
+            writer.parquet(folder)
+            written[name] = self.spark.read.parquet(folder)
         entry = self.spark.range(1).select(
             F.lit(version).cast("bigint").alias("version"), F.lit(batch_id).alias("batch_id"),
-            F.lit(kind).alias("kind"),
+            F.lit(kind).alias("kind"), F.lit(attempt).alias("attempt"),
         )
         entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
         return version
