@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tabulon.session import new_output_dir
 from tabulon.streaming.sources import read_update_log, start_update_log, table_stream
@@ -34,9 +35,18 @@ def hourly_clicks(views: DataFrame, lateness: str = "11 days") -> DataFrame:
 
 
 def run_ad_click_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                        glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
+                        glob: str | None = None, max_files_per_trigger: int | None = None,
+                        every: str | None = None) -> StreamingQuery:
+    """Keep hourly click counts of the files in ``source`` in the update log at ``sink``.
+
+    With ``every`` None the query processes the files present and stops;
+    with an interval it keeps running and is returned to the caller.
+    """
     views = table_stream(spark, source, "ad_views", glob, max_files_per_trigger)
-    start_update_log(hourly_clicks(views), sink, checkpoint).awaitTermination()
+    query = start_update_log(hourly_clicks(views), sink, checkpoint, every)
+    if every is None:
+        query.awaitTermination()
+    return query
 
 
 def stream_ad_click_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tabulon.session import new_output_dir
 from tabulon.streaming.sources import read_update_log, start_append, start_update_log, table_stream
@@ -35,10 +36,18 @@ def dedup_ratings(events: DataFrame, resend_window: str = "1 day") -> DataFrame:
 
 
 def run_ratings_dedup(spark: SparkSession, source: str, sink: str, checkpoint: str, glob: str | None = None,
-                      max_files_per_trigger: int | None = None) -> None:
-    """Process every file now in ``source`` and append new distinct rows to ``sink``."""
+                      max_files_per_trigger: int | None = None, every: str | None = None) -> StreamingQuery:
+    """Append new distinct rows of the files in ``source`` to ``sink``.
+
+    With ``every`` None the query processes the files present and stops;
+    with an interval such as ``"1 minute"`` it keeps running and is returned
+    to the caller.
+    """
     events = table_stream(spark, source, "movie_ratings", glob, max_files_per_trigger)
-    start_append(dedup_ratings(events), sink, checkpoint).awaitTermination()
+    query = start_append(dedup_ratings(events), sink, checkpoint, every)
+    if every is None:
+        query.awaitTermination()
+    return query
 
 
 def stream_ratings_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,9 +85,14 @@ DAILY_KEYS = ["movie_id", "day"]
 
 
 def run_movie_daily_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                           glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
+                           glob: str | None = None, max_files_per_trigger: int | None = None,
+                           every: str | None = None) -> StreamingQuery:
+    """Keep per-movie daily counts of the files in ``source`` in the update log at ``sink`` (``every`` as above)."""
     events = table_stream(spark, source, "movie_ratings", glob, max_files_per_trigger)
-    start_update_log(movie_daily_counts(events), sink, checkpoint).awaitTermination()
+    query = start_update_log(movie_daily_counts(events), sink, checkpoint, every)
+    if every is None:
+        query.awaitTermination()
+    return query
 
 
 def stream_movie_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,16 +42,19 @@ def table_stream(spark: SparkSession, folder: str, table: str, glob: str | None
     return reader.parquet(folder)
 
 
-def start_append(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def _trigger(writer, every: str | None):
+    """Process what is there and stop (``every`` None), or run a micro-batch at that interval."""
+    return writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
+
+
+def start_append(df: DataFrame, sink: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append rows to a Parquet file sink with exactly-once commits."""
     writer = df.writeStream.outputMode("append").format("parquet") \
         .option("path", sink).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _trigger(writer, every).start()
 
 
-def start_update_log(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_update_log(df: DataFrame, sink: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Write an update-mode aggregate as an append-only log of changed keys per batch.
 
     Batch ``n`` lands in ``<sink>/updates/log_batch=<n>``.  A replayed batch
@@ -63,9 +66,7 @@ def start_update_log(df: DataFrame, sink: str, checkpoint: str, available_now: b
 
     writer = df.writeStream.outputMode("update").foreachBatch(append_batch) \
         .option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _trigger(writer, every).start()
 
 
 def _latest_snapshot(spark: SparkSession, sink: str) -> tuple[DataFrame | None, int]:

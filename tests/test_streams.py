@@ -90,3 +90,14 @@ def test_snapshot_then_more_batches(spark, small_dir, rating_files, tmp_path):
     rating_streams.run_movie_daily_counts(spark, landing, sink, ck, glob="*.parquet", max_files_per_trigger=1)
     out = read_update_log(spark, sink, rating_streams.DAILY_KEYS)
     assert_matches_sql(out, small_dir, rating_streams.STREAM_MOVIE_DAILY_COUNTS_SQL)
+
+
+def test_continuous_trigger_runs_until_stopped(spark, small_dir, rating_files, tmp_path):
+    landing, sink, ck = str(tmp_path / "in"), str(tmp_path / "sink"), str(tmp_path / "ck")
+    _deliver(rating_files, landing)
+    query = rating_streams.run_ratings_dedup(spark, landing, sink, ck, glob="*.parquet", every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(spark.read.parquet(sink), small_dir, rating_streams.STREAM_RATINGS_DEDUP_SQL)
