@@ -149,3 +149,33 @@ def test_salting_without_broadcast_gives_the_same_pairs(spark, small_dir):
     got = {(r.movie_a, r.movie_b): r.strength for r in sim.score_pairs(pairs).collect()}
     want = {(r.movie_a, r.movie_b): r.strength for r in movies.pair_similarity(ratings).collect()}
     assert got == want
+
+
+def _literal_split(text):
+    """Split on '|' dropping trailing empty tokens, as Java's String.split does."""
+    if text is None:
+        return None
+    if text == "":
+        return [""]
+    parts = text.split("|")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_split_tags_matches_literal_split_on_random_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from tabulon.functions import split_tags
+
+    texts = st.lists(st.text(alphabet="ab |", max_size=8) | st.none(), min_size=1, max_size=40)
+
+    @settings(max_examples=10, deadline=None)
+    @given(texts)
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "g string")
+        got = [r.t for r in df.select(split_tags("g").alias("t")).collect()]
+        assert got == [_literal_split(v) for v in values]
+
+    check()
