@@ -29,11 +29,14 @@ def sparse_problem(indices: str = "indices", values: str = "values", size: str =
 def densify(indices: str = "indices", values: str = "values", size: str = "num_features") -> Column:
     """Dense array of ``size`` doubles: the stored value at each index, else 0.0.
 
-    Only meaningful for rows where :func:`sparse_problem` is null.
+    Meaningful for rows where :func:`sparse_problem` is null; on other rows it
+    never raises (a repeated index takes its first value).
     """
-    lookup = F.map_from_arrays(F.col(indices), F.col(values))
-    dense = F.transform(
-        F.sequence(F.lit(0), F.col(size) - 1),
-        lambda i: F.coalesce(F.try_element_at(lookup, i), F.lit(0.0)),
-    )
+    idx, val = F.col(indices), F.col(values)
+
+    def at(i: Column) -> Column:
+        pos = F.array_position(idx, i)
+        return F.coalesce(F.when(pos > 0, F.try_element_at(val, pos.cast("int"))), F.lit(0.0))
+
+    dense = F.transform(F.sequence(F.lit(0), F.col(size) - 1), at)
     return F.when(F.col(size) > 0, dense).otherwise(F.array().cast("array<double>"))

@@ -42,7 +42,7 @@ def test_sparse_vectors_match_a_python_reading(spark):
         df = spark.createDataFrame([(i, list(a), [float(x) for x in b], n) for i, (a, b, n) in enumerate(batch)],
                                    "id int, indices array<int>, values array<double>, num_features int")
         problems = {r.id: r.p for r in df.select("id", sparse_problem().alias("p")).collect()}
-        dense = {r.id: r.d for r in df.where(sparse_problem().isNull()).select("id", densify().alias("d")).collect()}
+        dense = {r.id: r.d for r in df.select("id", densify().alias("d")).collect()}
         for i, (a, b, n) in enumerate(batch):
             problem, want = _python_dense(a, [float(x) for x in b], n)
             assert problems[i] == problem
