@@ -35,3 +35,12 @@ def test_pair_sums_aggregate_partially_and_never_cross_join(spark, small_dir, ca
     plan = _plan(movies.pair_similarity(read_table(spark, small_dir, "movie_ratings")), capsys)
     assert "partial_sum" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_rating_validity_reaches_the_scan(spark, small_dir, capsys):
+    from tabulon.plans import rating_cleaning
+    from tabulon.sources import read_table
+
+    current, _ = rating_cleaning.clean(read_table(spark, small_dir, "movie_ratings"))
+    plan = _plan(current, capsys)
+    assert "In(rating," in plan
