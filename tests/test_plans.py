@@ -44,3 +44,12 @@ def test_rating_validity_reaches_the_scan(spark, small_dir, capsys):
     current, _ = rating_cleaning.clean(read_table(spark, small_dir, "movie_ratings"))
     plan = _plan(current, capsys)
     assert "In(rating," in plan
+
+
+def test_hot_groups_meet_only_partial_aggregates(spark, small_dir, capsys):
+    from tabulon.plans import movies, sellers
+
+    leaders = _plan(sellers.company_leaders(spark, small_dir), capsys)
+    assert "Window" not in leaders and "partial_max" in leaders
+    genres = _plan(movies.genre_popularity(spark, small_dir), capsys)
+    assert "Keys [1]: [movie_id" in genres and "partial_count" in genres
