@@ -10,6 +10,8 @@ rest.  A text where a space touches other white space is encoded whole.
 from __future__ import annotations
 
 import os
+import string
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -20,21 +22,40 @@ MAX_CACHED_PIECES = 500_000
 _OTHER_SPACES = "\u180e\u200b\ufeff"
 
 
+#: Letters before this one are letters to every version of Unicode.
+_LATIN_END = "\u0250"
+
+
 class _Unsplittable(Exception):
     """A space touches other white space, where a pattern may join them."""
 
 
 class _Cache(dict):
-    """Encoded pieces; ``prefix`` is what stands before each piece in its text."""
+    """Encoded pieces; ``prefix`` is what stands before each piece in its text.
+
+    ``encode_word`` encodes the prefix and a word of Latin letters.  If it is
+    given, the tokenizer must split such a word from punctuation after it, and
+    then "word," takes the ids of "word" and of ",".
+    """
 
-    def __init__(self, encode: Callable[[str], bytes], prefix: str):
+    def __init__(self, encode: Callable[[str], bytes], prefix: str, encode_word: Callable[[str], bytes] | None = None):
         super().__init__()
-        self.encode, self.prefix = encode, prefix
+        self.encode, self.prefix, self.encode_word = encode, prefix, encode_word
+        self.marks: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        if not piece or any(c.isspace() or c in _OTHER_SPACES for c in (piece[0], piece[-1])):
+        if piece.strip() != piece or piece.strip(_OTHER_SPACES) != piece or not piece:
             raise _Unsplittable
-        coded = self.encode(self.prefix + piece)
+        word = piece.rstrip(string.punctuation) if self.encode_word else ""
+        if not (word.isalpha() and max(word) < _LATIN_END):
+            coded = self.encode(self.prefix + piece)
+        elif word == piece:
+            coded = self.encode_word(piece)
+        else:
+            marks = piece[len(word) :]
+            if marks not in self.marks and len(self.marks) < MAX_CACHED_PIECES // 10:
+                self.marks[marks] = self.encode(marks)
+            coded = self[word] + (self.marks.get(marks) or self.encode(marks))
         if len(self) < MAX_CACHED_PIECES:
             self[piece] = coded
         return coded
@@ -43,9 +64,9 @@ class _Cache(dict):
 class PieceEncoder:
     """Encodes texts with ``encode``, which gives the coded ids of one string as bytes."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], encode_spaced_word: Callable[[str], bytes] | None = None):
         self.whole = encode
-        self.first, self.rest = _Cache(encode, ""), _Cache(encode, " ")
+        self.first, self.rest = _Cache(encode, ""), _Cache(encode, " ", encode_spaced_word)
 
     def __call__(self, text: str) -> bytes:
         if not text:
@@ -63,13 +84,20 @@ def byte_bpe_encoder(path: str) -> PieceEncoder:
 
     One per Python worker: its cache serves all tasks that the worker runs.
     """
-    import numpy as np
-
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return PieceEncoder(lambda s: np.array(tokenizer.encode(s, add_special_tokens=False).ids, "<u4").tobytes())
+    model, letters = tokenizer.model, byte_letters()
+    whole = lambda s: array("I", tokenizer.encode(s, add_special_tokens=False).ids).tobytes()
+    word = lambda s: array("I", [t.id for t in model.tokenize(f" {s}".encode().decode("latin-1").translate(letters))]).tobytes()
+    return PieceEncoder(whole, word)
+
+
+def byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in a byte-level vocabulary: itself if it prints, else one from 256 on."""
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 255) or b == 173]
+    return {b: 256 + n for n, b in enumerate(hidden)}
 
 
 def default_tokenizer(name: str) -> str:
