@@ -24,7 +24,7 @@ NGRAM, BUCKETS = 4, 1 << 16
 #: Documents at most that the trusted multinomial is counted over, picked by a hash of their ids.
 TRUSTED_ROWS = 20_000
 #: Mean log ratio under which a document is rejected.
-THRESHOLD = -0.5
+THRESHOLD = -0.7
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS, WINDOW, MAX_REPEAT_PERCENT = 20, 8, 30
 #: Bytes of text that are hashed at a time.
@@ -88,11 +88,13 @@ def count_ngrams(docs: DataFrame, trusted_ids: list[int]) -> DataFrame:
 
 
 def log_ratios(raw: np.ndarray, trusted: np.ndarray) -> np.ndarray:
-    """Log of trusted over raw probability per bucket, each count raised by one; zero where nothing is trusted."""
-    if not trusted.any():
-        return np.zeros(len(raw), np.float32)
-    share = lambda counts: np.log((counts + 1) / (counts.sum() + len(counts)))
-    return (share(trusted) - share(raw)).astype(np.float32)
+    """Log of trusted over raw probability per bucket.
+
+    The trusted counts are raised by one n-gram per bucket, dealt as in the raw
+    text, so the less trusted text there is, the closer the ratios are to zero.
+    """
+    share = (raw + 1) / (raw.sum() + len(raw))
+    return np.log((trusted / share + len(raw)) / (trusted.sum() + len(raw))).astype(np.float32)
 
 
 def mean_ratios(texts: list[bytes], ratios: np.ndarray) -> np.ndarray:
@@ -141,39 +143,63 @@ def text_counts(text: str, data: bytes) -> tuple[int, int, int, int, int]:
     return len(words), len(text) - spaces, sum(map(text.count, SYMBOLS)), repeated, repeated_window_words(words)
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD, trusted_rows: int = TRUSTED_ROWS) -> DataFrame:
-    """Judge every row of ``docs`` (doc_id, text).
+class QualityModel:
+    """Log ratios of trusted over raw n-grams, fitted on ``docs`` (doc_id, text) and ``labels`` (doc_id, quality).
 
-    ``labels`` (doc_id, quality) names trusted documents by quality 1; of more
-    than ``trusted_rows`` those with the smallest id hashes count.  Returns
-    doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    Labels name trusted documents by quality 1; of more than ``trusted_rows``
+    those with the smallest id hashes count.  Without trusted documents all
+    scores are zero, and only the plain rules decide.
+    """
+
+    def __init__(self, docs: DataFrame, labels: DataFrame, trusted_rows: int = TRUSTED_ROWS):
+        trusted = labels.where("quality = 1 AND doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
+        ids = [r[0] for r in trusted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_rows).collect()]
+        counts = np.zeros((2, BUCKETS), np.int64)
+        # As many rows as buckets.
+        found = count_ngrams(keyed_texts(docs), ids).toArrow()
+        counts[:, found["bucket"].to_numpy()] = found["raw"].to_numpy(), found["trusted"].to_numpy()
+        self.ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(*counts))
+
+    def judge(self, texts: list[str], threshold: float) -> dict[str, np.ndarray]:
+        """Counts, verdicts and scores of some texts."""
+        data = [t.encode() for t in texts]
+        words, chars, symbols, lines, repeats = np.array([text_counts(t, d) for t, d in zip(texts, data, strict=True)], np.int64).reshape(-1, 5).T
+        failed = (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)
+        score = mean_ratios(data, self.ratios.value)
+        return {
+            "n_words": words, "word_chars": chars, "n_symbols": symbols, "n_dup_lines": lines, "n_repeat_words": repeats,
+            "base_failed": failed, "kept": ~failed & (score >= threshold), "score": score,
+        }
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Judge every row of ``docs`` (doc_id, text) by a :class:`QualityModel` of all of them.
+
+    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, kept and score.  A document fails the plain rules with under 20
-    words or with over 30 percent of its words in repeated windows.  A null text
-    has no words; without trusted documents only the plain rules decide.
+    words or with over 30 percent of its words in repeated windows; of the others
+    those with a score under ``threshold`` are rejected.  A null text has no words.
     """
-    trusted = labels.where("quality = 1 AND doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    ids = [r[0] for r in trusted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_rows).collect()]
-    texts = keyed_texts(docs)
-    counts = np.zeros((2, BUCKETS), np.int64)
-    # As many rows as buckets.
-    found = count_ngrams(texts, ids).toArrow()
-    counts[:, found["bucket"].to_numpy()] = found["raw"].to_numpy(), found["trusted"].to_numpy()
-    ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(*counts))
+    model = QualityModel(docs, labels)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column("text").to_pylist()
-            data = [t.encode() for t in column]
-            words, chars, symbols, lines, repeats = np.array([text_counts(t, d) for t, d in zip(column, data, strict=True)], np.int64).reshape(-1, 5).T
-            failed = (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)
-            score = mean_ratios(data, ratios.value)
-            yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "n_words": words, "word_chars": chars, "n_symbols": symbols, "n_dup_lines": lines,
-                "n_repeat_words": repeats, "base_failed": failed, "kept": ~failed & (score >= threshold), "score": score,
-            })
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), **model.judge(batch.column("text").to_pylist(), threshold)})
 
     counted = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-    return texts.mapInArrow(judge, f"doc_id long, {counted}, base_failed boolean, kept boolean, score double")
+    return keyed_texts(docs).mapInArrow(judge, f"doc_id long, {counted}, base_failed boolean, kept boolean, score double")
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text and any other columns) that :func:`judge_quality` keeps, with all columns."""
+    model = QualityModel(docs, labels)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            yield batch.filter(pa.array(model.judge(texts, threshold)["kept"]))
+
+    return docs.mapInArrow(select, docs.schema)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
