@@ -94,7 +94,7 @@ def find_repeated_words(docs: DataFrame, least: int = REPEAT_WORDS) -> DataFrame
     """``docs`` (with a non-null ``text``) and ``repeats``, the windows of ``least`` words that also start anywhere else."""
     if least < 5:
         raise ValueError("passages of under 5 words repeat everywhere")
-    return find_repeats(docs, _shape(least), _words_of, np.uint64, lempel_ziv_matches)
+    return find_repeats(docs, _shape(least), _words_of, np.uint32, lempel_ziv_matches)
 
 
 def remove_repeats(docs: DataFrame, least: int = REPEAT_WORDS, text_col: str = "text") -> DataFrame:

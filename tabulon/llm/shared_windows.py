@@ -13,7 +13,8 @@ the same place; that run is their anchor.  So three slim steps suffice:
    with a matcher (a suffix array or a Lempel-Ziv parse).  A core with more kinds
    than a block holds is settled by counting its windows one by one.
 
-Only hashes and sides are shuffled.  A bit set by chance adds work, never a match.
+Hashes are shuffled, and sides only where a core has several kinds.  A bit set by
+chance in a bitmap adds work, never a match.
 """
 
 from __future__ import annotations
@@ -118,12 +119,11 @@ def anchor_codes(symbols: np.ndarray, shape: Windows) -> np.ndarray:
 
 
 def window_groups(symbols: np.ndarray, shape: Windows, repeated: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Groups of windows around repeated anchors: last window start, core hash, hash of all, sides, side lengths."""
+    """Groups of windows around repeated anchors: last window start, core hash, hash of all, side lengths."""
     n, reach, tops, cores, kinds = len(symbols), shape.group - 1, [], [], []
     for offset, runs, first, last in _segments(symbols, shape):
         place, low, high, codes = _anchors(runs, first, last, shape)
-        bits = codes & np.uint64(MAP_BITS - 1)
-        shared = np.flatnonzero(repeated[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1))
+        shared = _marked(codes, repeated)
         place, nearest, furthest = place[shared], (place - high)[shared] // shape.group, (place - low)[shared] // shape.group
         each = furthest - nearest + 1
         within = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
@@ -135,13 +135,23 @@ def window_groups(symbols: np.ndarray, shape: Windows, repeated: np.ndarray) ->
         kinds.append(_mix(runs(left, right) + lengths * np.uint64(_BASE)))
         tops.append(top + offset)
     if not tops:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.uint64, np.uint64)) + (np.zeros((0, 2 * reach), symbols.dtype), np.zeros(0, np.int64), np.zeros(0, np.int64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.uint64, np.uint64, np.int64, np.int64))
     # Neighbouring segments may both hold a group at their border.
     top, one = np.unique(np.concatenate(tops), return_index=True)
-    core_end = top - reach + shape.size
-    at = np.concatenate([top[:, None] - np.arange(reach, 0, -1), core_end[:, None] + np.arange(reach)], axis=1)
-    sides = np.where((at >= 0) & (at < n), symbols[np.clip(at, 0, n - 1)], 0).astype(symbols.dtype)
-    return top, np.concatenate(cores)[one], np.concatenate(kinds)[one], sides, np.minimum(reach, top), np.minimum(reach, n - core_end)
+    return top, np.concatenate(cores)[one], np.concatenate(kinds)[one], np.minimum(reach, top), np.minimum(reach, n - (top - reach + shape.size))
+
+
+def group_sides(symbols: np.ndarray, top: np.ndarray, shape: Windows, symbol: type) -> np.ndarray:
+    """The symbols beside the core of each group, as rows of ``symbol``; zeros outside the text."""
+    reach, n = shape.group - 1, len(symbols)
+    at = np.concatenate([top[:, None] - np.arange(reach, 0, -1), top[:, None] - reach + shape.size + np.arange(reach)], axis=1)
+    return np.where((at >= 0) & (at < n), symbols[np.clip(at, 0, n - 1)], 0).astype(symbol)
+
+
+def merged(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The spans that ``start`` and ``end``, both ascending, cover together."""
+    new = np.concatenate([[True], start[1:] > end[:-1]]) if len(start) else np.zeros(0, bool)
+    return start[new], end[np.concatenate([new[1:], [True]])] if len(start) else end
 
 
 def _binary(rows: np.ndarray) -> pa.Array:
@@ -160,6 +170,22 @@ def _distinct_texts(batch: pa.RecordBatch, symbols_of: Callable[[str], np.ndarra
         yield same[0], min(2, len(same)), symbols_of(batch.column("text")[same[0]].as_py())
 
 
+def _bitmap(codes: DataFrame) -> np.ndarray:
+    """Bitmap of the ``code`` column; it has one size, however many codes there are."""
+    bit = F.col("code").bitwiseAND(F.lit(MAP_BITS - 1))
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))
+    # No more rows than the map has words.
+    words = codes.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(one).alias("bits")).toArrow()
+    bitmap = np.zeros(MAP_BITS // 64, np.uint64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return bitmap
+
+
+def _marked(codes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    bits = codes & np.uint64(MAP_BITS - 1)
+    return np.flatnonzero(bitmap[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1))
+
+
 def _repeated_anchors(texts: DataFrame, shape: Windows, symbols_of: Callable[[str], np.ndarray]) -> np.ndarray:
     """Bitmap of the anchors that occur twice or more."""
 
@@ -169,14 +195,8 @@ def _repeated_anchors(texts: DataFrame, shape: Windows, symbols_of: Callable[[st
             codes, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
             yield pa.record_batch({"code": codes.view(np.int64), "n": np.minimum(counts, 2)})
 
-    codes = texts.mapInArrow(hashed, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where("n > 1")
-    bit = F.col("code").bitwiseAND(F.lit(MAP_BITS - 1))
-    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))
-    # No more rows than the map has words.
-    words = codes.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(one).alias("bits")).toArrow()
-    repeated = np.zeros(MAP_BITS // 64, np.uint64)
-    repeated[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    return repeated
+    codes = texts.mapInArrow(hashed, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    return _bitmap(codes.where("n > 1"))
 
 
 def _run_hashes(rows: np.ndarray, group: int) -> np.ndarray:
@@ -267,23 +287,45 @@ def find_repeats(docs: DataFrame, shape: Windows, symbols_of: Callable[[str], np
         for batch in batches:
             rows, parts = [], []
             for row, n, symbols in _distinct_texts(batch, symbols_of):
-                found = window_groups(symbols, shape, repeated.value)
-                if len(found[0]):
-                    parts.append(found)
-                    rows.append(np.full((2, len(found[0])), [[row], [n]]))
+                top, core, kind, left, right = window_groups(symbols, shape, repeated.value)
+                if not len(top):
+                    continue
+                start, end = top - left, np.minimum(len(symbols), top + shape.size)
+                _, one, same, times = np.unique(_mix(core) ^ kind, return_index=True, return_inverse=True, return_counts=True)
+                # Groups that recur within the text are repeats already; one of each stays to be found by other texts.
+                again = times[same] > 1
+                spans = merged(start[again], end[again])
+                sides = group_sides(symbols, top[one], shape, symbol)
+                n = np.where(times > 1, 2, n)
+                known = [pa.nulls(len(spans[0]), t) for t in (pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.int64())]
+                found = [core[one].view(np.int64), kind[one].view(np.int64), _binary(sides), left[one].astype(np.int32), right[one].astype(np.int32), n]
+                for places, columns in (((start[one], end[one]), found), (spans, known)):
+                    parts.append([pa.array(c) if isinstance(c, np.ndarray) else c for c in (*(p.astype(np.int32) for p in places), *columns)])
+                    rows.append(np.full(len(places[0]), row))
             if parts:
-                top, core, kind, sides, left, right = (np.concatenate(p) for p in zip(*parts, strict=True))
-                row, n = np.concatenate(rows, axis=1)
-                taken = batch.select(_TEXT_KEY).take(pa.array(row))
-                columns = {"top": top, "core": core.view(np.int64), "kind": kind.view(np.int64), "sides": _binary(sides), "left": left, "right": right, "n": n}
-                yield pa.record_batch([*taken.columns, *map(pa.array, columns.values())], names=[*_TEXT_KEY, *columns])
+                taken = batch.select(_TEXT_KEY).take(pa.array(np.concatenate(rows)))
+                columns = [pa.concat_arrays(c) for c in zip(*parts, strict=True)]
+                yield pa.record_batch([*taken.columns, *columns], names=[*_TEXT_KEY, "start", "end", "core", "kind", "sides", "left", "right", "n"])
 
-    schema = "text_a long, text_b long, top long, core long, kind long, sides binary, left long, right long, n long"
+    schema = "text_a long, text_b long, start int, end int, core long, kind long, sides binary, left int, right int, n long"
     groups = keep(texts.mapInArrow(grouped, schema), "window_groups")
-    kinds = groups.groupBy("core", "kind", "sides", "left", "right").agg(F.sum("n").alias("n"))
-    settled = _settle(kinds, shape, symbol, matcher)
-    marks = groups.select(*_TEXT_KEY, "top", "core", "kind").join(settled, ["core", "kind"])
-    repeats = marks.groupBy(*_TEXT_KEY).agg(F.collect_set(F.struct("top", "windows")).alias("repeats"))
+    cores = groups.where("core IS NOT NULL").groupBy("core").agg(F.sum("n").alias("n"), F.min("kind").alias("kind"), F.max("kind").alias("last"))
+    cores = keep(cores.where("n > 1").select("core", "kind", (F.col("kind") != F.col("last")).alias("mixed")), "window_cores")
+    mixed = docs.sparkSession.sparkContext.broadcast(_bitmap(cores.where("mixed").select(F.col("core").alias("code"))))
+
+    def several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pa.array(_marked(batch.column("core").to_numpy().view(np.uint64), mixed.value)))
+
+    parts = groups.where("core IS NOT NULL").select("core", "kind", "sides", "left", "right", "n")
+    kinds = parts.mapInArrow(several, parts.schema).groupBy("core", "kind", "sides", "left", "right").agg(F.sum("n").alias("n"))
+    # Where a core has one kind only, all its windows are repeated.
+    settled = cores.where("NOT mixed").select("core", "kind", F.lit(-1).cast("long").alias("windows"))
+    settled = settled.union(_settle(kinds.join(cores.where("mixed").select("core"), "core", "left_semi"), shape, symbol, matcher))
+    marks = groups.select(*_TEXT_KEY, "start", "end", "left", "core", "kind").join(settled, ["core", "kind"])
+    known = groups.where("core IS NULL").select(*_TEXT_KEY, "start", "end", F.lit(0).alias("left"), F.lit(-1).cast("long").alias("windows"))
+    marks = marks.select(*known.columns).union(known)
+    repeats = marks.groupBy(*_TEXT_KEY).agg(F.collect_set(F.struct("start", "end", "left", "windows")).alias("repeats"))
     return keyed.join(repeats, _TEXT_KEY, "left").select(*docs.columns, "repeats")
 
 
@@ -291,9 +333,10 @@ def covered(repeats: pa.StructScalar | None, n: int, shape: Windows) -> np.ndarr
     """Which of a text's ``n`` symbols lie in a repeated window."""
     change = np.zeros(n + 1, np.int64)
     if repeats is not None and repeats.is_valid:
-        top, windows = (repeats.values.field(c).to_numpy() for c in ("top", "windows"))
-        row, at = np.nonzero(windows[:, None] >> np.arange(shape.group) & 1)
-        start = top[row] - shape.group + 1 + at
-        np.add.at(change, start, 1)
-        np.add.at(change, start + shape.size, -1)
+        start, end, left, windows = (repeats.values.field(c).to_numpy() for c in ("start", "end", "left", "windows"))
+        whole = windows == -1
+        row, at = np.nonzero(windows[~whole, None] >> np.arange(shape.group) & 1)
+        first = (start + left)[~whole][row] - shape.group + 1 + at
+        np.add.at(change, np.concatenate([start[whole], first]), 1)
+        np.add.at(change, np.concatenate([end[whole], first + shape.size]), -1)
     return np.cumsum(change[:-1]) > 0

@@ -96,7 +96,7 @@ def suffix_array_matches(cores: np.ndarray, sides: np.ndarray, left: np.ndarray,
 
 
 def _shape(least: int) -> Windows:
-    return Windows(least, least // 4, min(16, least // 4))
+    return Windows(least, least // 4, min(32, least // 4))
 
 
 def _bytes_of(text: str) -> np.ndarray:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
+import pytest
+
 from tabulon.llm.quality import document_quality, judge_quality, keep_good
 from tests.llm.rows import ODD_TEXTS, documents
 
@@ -11,6 +14,11 @@ from tests.llm.rows import ODD_TEXTS, documents
 TEXTS = [*ODD_TEXTS, "a b\na b\n\n\nc\na b", "one two three four five six seven eight nine " * 4, "#*$%&|<> ## x y", "w " * 7, "w " * 9]
 
 
+@pytest.fixture(scope="module")
+def medium_dir(data_root):
+    return os.path.join(data_root, "sf0.1")
+
+
 def plain_counts(text: str | None) -> tuple:
     text = text or ""
     words = "".join(" " if c in " \t\n\v\f\r" else c for c in text).split(" ")
@@ -35,9 +43,9 @@ def test_counts_equal_plain_loops(spark, tiny_dir):
     assert not got
 
 
-def test_verdicts_agree_with_held_out_labels(spark, small_dir):
-    labels = spark.read.parquet(f"{small_dir}/labels.parquet").select("doc_id", "quality")
-    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+def test_verdicts_agree_with_held_out_labels(spark, medium_dir):
+    labels = spark.read.parquet(f"{medium_dir}/labels.parquet").select("doc_id", "quality")
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
     # Half of the labels tell which text is trusted, the other half are for the test.
     judged = judge_quality(docs, labels.where("xxhash64(doc_id) % 2 = 0")).where("NOT base_failed").join(labels.where("xxhash64(doc_id) % 2 != 0"), "doc_id")
     rows = judged.select("quality", "kept").collect()
