@@ -16,7 +16,7 @@ from collections.abc import Callable
 from functools import lru_cache
 
 #: Pieces that one cache holds at most (about 200 bytes each); later new ones are encoded each time.
-MAX_CACHED_PIECES = 500_000
+MAX_CACHED_PIECES = 1_000_000
 
 #: White space to some tokenizers' patterns though not to str.isspace().
 _OTHER_SPACES = "\u180e\u200b\ufeff"
@@ -100,6 +100,12 @@ def byte_letters() -> dict[int, int]:
     return {b: 256 + n for n, b in enumerate(hidden)}
 
 
+def vocabulary_size(path: str) -> int:
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path).get_vocab_size()
+
+
 def default_tokenizer(name: str) -> str:
     """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -124,6 +124,8 @@ def window_groups(symbols: np.ndarray, shape: Windows, repeated: np.ndarray) ->
     for offset, runs, first, last in _segments(symbols, shape):
         place, low, high, codes = _anchors(runs, first, last, shape)
         shared = _marked(codes, repeated)
+        if not len(shared):
+            continue
         place, nearest, furthest = place[shared], (place - high)[shared] // shape.group, (place - low)[shared] // shape.group
         each = furthest - nearest + 1
         within = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)

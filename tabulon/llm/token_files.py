@@ -1,8 +1,9 @@
 """Token ids as Arrow files of equal-length sequences with masks.
 
 A token file is an Arrow IPC file whose record batches hold two
-fixed-size-list columns: ``input_ids`` and ``mask`` (1 for a token, 0 for the
-padding after the file's last token).  All batches but the last have the same
+fixed-size-list columns: ``input_ids`` (16 bits each if the vocabulary allows)
+and ``mask`` (a bit, set for a token and not for the padding after the file's
+last one).  All batches but the last have the same
 number of sequences, so sequence ``i`` is found by division alone, and a
 memory-mapped file hands out ids and masks as views, without a copy.  Beside
 each token file an index file (Arrow as well) says where each document starts.
@@ -21,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabulon.llm.pieces import byte_bpe_encoder, default_tokenizer
+from tabulon.llm.pieces import byte_bpe_encoder, default_tokenizer, vocabulary_size
 from tabulon.llm.tables import keep, keyed_texts, read_columns
 from tabulon.session import new_output_dir
 
@@ -31,17 +32,17 @@ SEQUENCES_PER_BATCH = 128
 _INDEX = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
 
-def _schema(length: int) -> pa.Schema:
-    return pa.schema([("input_ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+def _schema(length: int, bits: int) -> pa.Schema:
+    return pa.schema([("input_ids", pa.list_({16: pa.uint16(), 32: pa.uint32()}[bits], length)), ("mask", pa.list_(pa.bool_(), length))])
 
 
 class TokenFileWriter:
     """Appends ids to one token file, holding one batch in memory."""
 
-    def __init__(self, sink, length: int = SEQUENCE_LENGTH, per_batch: int = SEQUENCES_PER_BATCH):
-        self.length, self.schema = length, _schema(length)
+    def __init__(self, sink, length: int = SEQUENCE_LENGTH, per_batch: int = SEQUENCES_PER_BATCH, bits: int = 32):
+        self.length, self.schema = length, _schema(length, bits)
         self.writer = pa.ipc.new_file(sink, self.schema)
-        self.room = np.zeros(length * per_batch, "<u4")
+        self.room = np.zeros(length * per_batch, f"<u{bits // 8}")
         self.filled = 0
         self.n_tokens = 0
 
@@ -58,8 +59,8 @@ class TokenFileWriter:
     def _flush(self) -> None:
         n = -(-self.filled // self.length) * self.length
         self.room[self.filled : n] = 0
-        mask = np.zeros(n, np.uint8)
-        mask[: self.filled] = 1
+        mask = np.zeros(n, bool)
+        mask[: self.filled] = True
         columns = [pa.FixedSizeListArray.from_arrays(pa.array(a), self.length) for a in (self.room[:n].copy(), mask)]
         self.writer.write_batch(pa.record_batch(columns, schema=self.schema))
         self.filled = 0
@@ -84,21 +85,18 @@ class TokenFile:
         n = self.file.num_record_batches
         return (n - 1) * self.per_batch + self.file.get_batch(n - 1).num_rows if n else 0
 
-    def _flat(self, batch: int, column: str) -> np.ndarray:
-        return self.file.get_batch(batch).column(column).flatten().to_numpy()
-
-    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+    def __getitem__(self, i: int) -> tuple[pa.Array, pa.Array]:
         """(ids, mask) of sequence ``i``, as views into the file."""
         batch, row = divmod(i, self.per_batch)
-        at = slice(row * self.length, (row + 1) * self.length)
-        return self._flat(batch, "input_ids")[at], self._flat(batch, "mask")[at]
+        columns = self.file.get_batch(batch)
+        return columns["input_ids"][row].values, columns["mask"][row].values
 
     def tokens(self, start: int, n: int) -> np.ndarray:
         """``n`` ids from the ``start``-th on; a view when they lie in one batch."""
         size, parts = self.length * self.per_batch, []
         while n > 0:
             batch, at = divmod(start, size)
-            parts.append(self._flat(batch, "input_ids")[at : at + n])
+            parts.append(self.file.get_batch(batch)["input_ids"].flatten().to_numpy()[at : at + n])
             start, n = start + len(parts[-1]), n - len(parts[-1])
         return parts[0] if len(parts) == 1 else np.concatenate(parts or [np.zeros(0, "<u4")])
 
@@ -116,6 +114,8 @@ def write_token_files(
     those of finished tasks are listed, so a repeated task does no harm.
     """
 
+    bits = 16 if max(end_id, vocabulary_size(tokenizer_path) - 1) < 1 << 16 else 32
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, coder = TaskContext.get().partitionId(), byte_bpe_encoder(tokenizer_path)
         path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}"
@@ -123,7 +123,7 @@ def write_token_files(
         store.create_dir(inner.rpartition("/")[0], recursive=True)
         end = np.array([end_id], "<u4").tobytes()
         with store.open_output_stream(f"{inner}.arrow") as sink, store.open_output_stream(f"{inner}.index") as aside:
-            writer, index = TokenFileWriter(sink, length), pa.ipc.new_file(aside, _INDEX)
+            writer, index = TokenFileWriter(sink, length, bits=bits), pa.ipc.new_file(aside, _INDEX)
             for batch in batches:
                 starts, counts = [], []
                 for text in batch.column("text"):
@@ -159,7 +159,7 @@ def read_token_index(files: DataFrame) -> DataFrame:
                     for k in range(index.num_record_batches):
                         docs = index.get_batch(k)
                         places = zip(docs.column("start").to_numpy(), docs.column("n_tokens").to_numpy(), strict=True)
-                        sums = [zlib.crc32(np.ascontiguousarray(tokens.tokens(int(s), int(n)))) for s, n in places]
+                        sums = [zlib.crc32(tokens.tokens(int(s), int(n)).astype("<u4")) for s, n in places]
                         starts = pa.array(docs.column("start").to_numpy() + row["first_token"])
                         yield pa.record_batch({"doc_id": docs.column("doc_id"), "start": starts, "n_tokens": docs.column("n_tokens"), "ids_crc32": pa.array(sums, pa.int64())})
 

@@ -43,8 +43,9 @@ def test_token_files_round_trip(spark, encode, table_texts, tmp_path):
         tokens = TokenFile(f"{row['path']}.arrow")
         for i in range(len(tokens)):
             ids, mask = tokens[i]
-            assert len(ids) == len(mask) == 64 and not ids.flags.owndata
-            read.extend(ids[mask == 1])
+            # A view: its ids lie in the file's memory map, not in memory of their own.
+            assert len(ids) == len(mask) == 64 and not ids.to_numpy().flags.owndata
+            read.extend(ids.filter(mask).to_pylist())
     assert len(read) == start and read[-1] == 0
 
 
