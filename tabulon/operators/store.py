@@ -3,7 +3,7 @@
 A store is a folder holding immutable table versions and a commit log::
 
     <store>/<table>/v=<n>-<attempt>/   one Parquet folder per table, version and attempt
-    <store>/_log/                      one row per commit: version, batch_id, kind, attempt
+    <store>/_log/<n>/                  one row per commit: version, batch_id, kind, attempt
 
 A commit first writes every table of the new version under a fresh attempt
 id, then appends its log row; readers only see logged attempts.  A failed
@@ -23,12 +23,17 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOG_SCHEMA = "version bigint, batch_id string, kind string, attempt string"
 
 
+class ConcurrentCommit(RuntimeError):
+    """Another writer has committed the version that this one was about to."""
+
+
 class VersionedStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -36,16 +41,20 @@ class VersionedStore:
 
     def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_log")
-        except Exception:  # no commit yet: the log folder does not exist
-            return None
+            return self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", True).parquet(f"{self.path}/_log")
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":  # no commit yet
+                return None
+            raise
 
     def _entries(self) -> list[tuple[int, str, str, str]]:
         """Logged commits in version order (one small row per commit)."""
         log = self._log()
         if log is None:
             return []
-        return sorted((int(r["version"]), r["batch_id"], r["kind"], r["attempt"]) for r in log.collect())
+        rows = sorted(((int(r["version"]), r["attempt"], r["batch_id"], r["kind"]) for r in log.collect()), reverse=True)
+        # Of two writers that logged one version at the same moment, the first attempt by name counts.
+        return sorted((v, batch, kind, attempt) for v, attempt, batch, kind in {r[0]: r for r in rows}.values())
 
     def current_version(self) -> int | None:
         entries = self._entries()
@@ -107,7 +116,15 @@ class VersionedStore:
             F.lit(version).cast("bigint").alias("version"), F.lit(batch_id).alias("batch_id"),
             F.lit(kind).alias("kind"), F.lit(attempt).alias("attempt"),
         )
-        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
+        taken = f"another writer has committed version {version} of {self.path}; apply batch {batch_id} again"
+        try:
+            entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/_log/{version:09d}")
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_ALREADY_EXISTS":
+                raise ConcurrentCommit(taken) from error
+            raise
+        if not any(e[0] == version and e[3] == attempt for e in self._entries()):
+            raise ConcurrentCommit(taken)
         return version
 
     def compact(self, combine: dict[str, Callable[[DataFrame], DataFrame]], batch_id: str) -> int:

@@ -99,7 +99,9 @@ def similar_movies(spark: SparkSession, tables_dir: str, target: int = 7, min_sc
     a bounded ``TakeOrderedAndProject``, and the k-row result is joined to the
     catalog for titles.
     """
-    totals = user_item_totals(_ratings(spark, tables_dir))
+    ratings = _ratings(spark, tables_dir)
+    raters = ratings.where(F.col("movie_id") == F.lit(target)).select("user_id").distinct()
+    totals = user_item_totals(ratings.join(raters, "user_id", "left_semi"))
     cands = neighbours_of(totals, target).where(
         (F.col("score") > F.lit(min_score)) & (F.col("strength") > F.lit(min_strength))
     ).select(F.col("item").alias("movie_id"), "score", "strength")

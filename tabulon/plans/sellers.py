@@ -91,10 +91,12 @@ def sellers_by_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all seller rows ordered by amount (largest first, nulls last) with their dense rank.
 
     The sort is a distributed range-partitioned sort; the written part files
-    follow the global order.
+    follow the global order.  Reading them back does not keep it, so the returned
+    table is ordered once more.
     """
     ranked = rank_sellers_by_amount(_sellers(spark, tables_dir))
-    return write_table(ranked, new_output_dir(spark, "sellers_by_amount"))
+    written = write_table(ranked, new_output_dir(spark, "sellers_by_amount"))
+    return written.orderBy(F.desc_nulls_last("amount"))
 
 
 SELLERS_BY_AMOUNT_SQL = """

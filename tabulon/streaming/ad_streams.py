@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tabulon.operators.store import VersionedStore
 from tabulon.session import new_output_dir
-from tabulon.streaming.sources import read_update_log, start_update_log, table_stream
+from tabulon.streaming.sources import read_sums, start_layers, table_stream
 
 HOURLY_KEYS = ["country", "window_start"]
 
@@ -18,42 +19,26 @@ def _hour_start(col: str) -> Column:
     return F.make_timestamp_ntz(F.year(v), F.month(v), F.dayofmonth(v), F.hour(v), F.lit(0), F.lit(0))
 
 
-def hourly_clicks(views: DataFrame, lateness: str = "11 days") -> DataFrame:
-    """Running views and clicks per (country, hour window of ``viewed_at``); null country is a group.
-
-    Rows may arrive up to 10 days after their window; the watermark keeps a
-    window's state ``lateness`` behind the latest window seen, then retires it.
-    """
-    return (
-        views.withColumn("window_start", _hour_start("viewed_at"))
-        .withColumn("_window_ts", F.col("window_start").cast("timestamp"))
-        .withWatermark("_window_ts", lateness)
-        .groupBy("country", "window_start", "_window_ts")
-        .agg(F.count("*").alias("views"), F.count_if(F.col("clicked_on_ad") == 1).alias("clicks"))
-        .drop("_window_ts")
+def hourly_clicks(batch: DataFrame, store: VersionedStore) -> DataFrame:
+    """Views and clicks per country and hour of ``viewed_at``; a null country is a group."""
+    return batch.groupBy("country", _hour_start("viewed_at").alias("window_start")).agg(
+        F.count("*").alias("views"), F.count_if(F.col("clicked_on_ad") == 1).alias("clicks")
     )
 
 
 def run_ad_click_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
                         glob: str | None = None, max_files_per_trigger: int | None = None,
                         every: str | None = None) -> StreamingQuery:
-    """Keep hourly click counts of the files in ``source`` in the update log at ``sink``.
-
-    With ``every`` None the query processes the files present and stops;
-    with an interval it keeps running and is returned to the caller.
-    """
+    """Keep hourly click counts of the files in ``source`` in the store at ``sink`` (see :func:`start_layers`)."""
     views = table_stream(spark, source, "ad_views", glob, max_files_per_trigger)
-    query = start_update_log(hourly_clicks(views), sink, checkpoint, every)
-    if every is None:
-        query.awaitTermination()
-    return query
+    return start_layers(views, sink, checkpoint, hourly_clicks, every)
 
 
 def stream_ad_click_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``ad_views`` into hourly click counts per country; return the current table."""
     out = new_output_dir(spark, "stream_ad_click_counts")
     run_ad_click_counts(spark, tables_dir, f"{out}/sink", f"{out}/checkpoint")
-    return read_update_log(spark, f"{out}/sink", HOURLY_KEYS).select("country", "window_start", "views", "clicks")
+    return read_sums(spark, f"{out}/sink", HOURLY_KEYS).select("country", "window_start", "views", "clicks")
 
 
 STREAM_AD_CLICK_COUNTS_SQL = """

@@ -1,105 +1,93 @@
-"""Rating event streams: exact-resend removal and per-movie daily counts with late rows.
+"""Rating event streams: exact-resend removal and per-movie daily counts.
 
-Rating events arrive in ``received_at`` order; a row can be up to 45 days
-late relative to its ``rated_at``.  Watermarks need a ``timestamp`` event
-column, while the tables hold ``timestamp_ntz``; each job therefore derives
-its event-time column from the stored wall-clock value and keeps the stored
-columns unchanged in its output.
+Rows may arrive in any order and any time after they were rated.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tabulon.operators.store import VersionedStore
 from tabulon.session import new_output_dir
-from tabulon.streaming.sources import read_update_log, start_append, start_update_log, table_stream
+from tabulon.streaming.sources import read_sums, start_layers, table_stream
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "received_at"]
 
 
-def dedup_ratings(events: DataFrame, resend_window: str = "1 day") -> DataFrame:
-    """Drop exact resends (all five columns equal, nulls equal) from a rating stream.
+def unseen_ratings(batch: DataFrame, store: VersionedStore) -> DataFrame:
+    """Distinct rows of ``batch`` that the store does not hold yet (all five columns equal, nulls equal).
 
-    A resend repeats ``received_at``, so it arrives next to its original; the
-    dedup state of a row is kept until the watermark on ``received_at``
-    passes it by ``resend_window``, which bounds the state.
+    A resend repeats ``received_at``, so only the stored rows received on the
+    batch's own days are looked at; layers are ordered by day, so the scan skips most others.
     """
-    ev = F.col("received_at").cast("timestamp")
-    return (
-        events.withColumn("_received_ts", ev)
-        .withWatermark("_received_ts", resend_window)
-        .dropDuplicates([*RATING_COLUMNS, "_received_ts"])
-        .select(*RATING_COLUMNS)
-    )
+    rows = batch.select(*RATING_COLUMNS).distinct().withColumn("received_on", F.to_date("received_at"))
+    rows = rows.repartitionByRange("received_on").sortWithinPartitions("received_on")
+    if store.current_version() is None:
+        return rows
+    # One row per day in the batch.
+    days = [r[0] for r in rows.select("received_on").distinct().collect()]
+    same_days = F.col("received_on").isin([d for d in days if d is not None])
+    if None in days:
+        same_days = F.coalesce(same_days, F.lit(False)) | F.col("received_on").isNull()
+    stored = store.read_layers("rows").where(same_days).alias("stored")
+    same = reduce(lambda a, b: a & b, [F.col(f"new.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in RATING_COLUMNS])
+    return rows.alias("new").join(stored, same, "left_anti")
 
 
 def run_ratings_dedup(spark: SparkSession, source: str, sink: str, checkpoint: str, glob: str | None = None,
                       max_files_per_trigger: int | None = None, every: str | None = None) -> StreamingQuery:
-    """Append new distinct rows of the files in ``source`` to ``sink``.
-
-    With ``every`` None the query processes the files present and stops;
-    with an interval such as ``"1 minute"`` it keeps running and is returned
-    to the caller.
-    """
+    """Add new distinct rows of the files in ``source`` to the store at ``sink`` (see :func:`start_layers`)."""
     events = table_stream(spark, source, "movie_ratings", glob, max_files_per_trigger)
-    query = start_append(dedup_ratings(events), sink, checkpoint, every)
-    if every is None:
-        query.awaitTermination()
-    return query
+    return start_layers(events, sink, checkpoint, unseen_ratings, every)
+
+
+def read_ratings(spark: SparkSession, sink: str) -> DataFrame:
+    """The distinct ratings stored at ``sink``."""
+    return VersionedStore(spark, sink).read_layers("rows").select(*RATING_COLUMNS)
 
 
 def stream_ratings_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream ``movie_ratings`` into a deduplicated sink table; return the sink's contents."""
+    """Stream ``movie_ratings`` into a deduplicated table; return its contents."""
     out = new_output_dir(spark, "stream_ratings_dedup")
     run_ratings_dedup(spark, tables_dir, f"{out}/sink", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/sink").select(*RATING_COLUMNS)
+    return read_ratings(spark, f"{out}/sink")
 
 
 STREAM_RATINGS_DEDUP_SQL = "SELECT DISTINCT user_id, movie_id, rating, rated_at, received_at FROM movie_ratings"
 
+DAILY_KEYS = ["movie_id", "day"]
 
-def movie_daily_counts(events: DataFrame, lateness: str = "47 days") -> DataFrame:
-    """Running rows, non-null ratings and mean rating per movie and calendar day of ``rated_at``.
 
-    The day's start, as an event time, is part of the key, so the watermark
-    (``lateness`` behind the latest day seen) retires a day's state once no
-    more late rows can reach it.
-    """
-    return (
-        events.withColumn("day", F.to_date("rated_at"))
-        .withColumn("_day_ts", F.col("day").cast("timestamp"))
-        .withWatermark("_day_ts", lateness)
-        .groupBy("movie_id", "day", "_day_ts")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count("rating").alias("n_ratings"),
-            F.avg("rating").alias("mean_rating"),
-        )
-        .drop("_day_ts")
+def daily_sums(batch: DataFrame, store: VersionedStore) -> DataFrame:
+    """Rows, non-null ratings and their total per movie and calendar day of ``rated_at``."""
+    return batch.groupBy("movie_id", F.to_date("rated_at").alias("day")).agg(
+        F.count("*").alias("n_rows"), F.count("rating").alias("n_ratings"), F.sum("rating").alias("total")
     )
 
 
-DAILY_KEYS = ["movie_id", "day"]
-
-
 def run_movie_daily_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
                            glob: str | None = None, max_files_per_trigger: int | None = None,
                            every: str | None = None) -> StreamingQuery:
-    """Keep per-movie daily counts of the files in ``source`` in the update log at ``sink`` (``every`` as above)."""
+    """Keep per-movie daily sums of the files in ``source`` in the store at ``sink`` (see :func:`start_layers`)."""
     events = table_stream(spark, source, "movie_ratings", glob, max_files_per_trigger)
-    query = start_update_log(movie_daily_counts(events), sink, checkpoint, every)
-    if every is None:
-        query.awaitTermination()
-    return query
+    return start_layers(events, sink, checkpoint, daily_sums, every)
+
+
+def read_daily_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """Rows, non-null ratings and mean rating per movie and day, over all batches so far."""
+    sums = read_sums(spark, sink, DAILY_KEYS)
+    return sums.select(*DAILY_KEYS, "n_rows", "n_ratings", (F.col("total") / F.col("n_ratings")).alias("mean_rating"))
 
 
 def stream_movie_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``movie_ratings`` into per-movie daily counts; return the current table."""
     out = new_output_dir(spark, "stream_movie_daily_counts")
     run_movie_daily_counts(spark, tables_dir, f"{out}/sink", f"{out}/checkpoint")
-    return read_update_log(spark, f"{out}/sink", DAILY_KEYS)
+    return read_daily_counts(spark, f"{out}/sink")
 
 
 STREAM_MOVIE_DAILY_COUNTS_SQL = """

@@ -4,24 +4,21 @@ Sources are Parquet file streams: new files in a folder become new rows, and
 the checkpoint records which files were read, so a restarted query resumes
 where it stopped.
 
-Two sinks are used.  Append-only results go to Spark's Parquet file sink,
-whose commit log makes each micro-batch visible exactly once.  Aggregates
-that must change when late rows arrive go to an update log: every
-micro-batch appends the new values of the keys it changed, tagged with its
-batch id, and the current table is the latest row of each key.  A batch
-replayed after a failure writes the same values under the same id, so replays
-never double count.
+Every micro-batch is committed once to a :class:`VersionedStore`, as a layer of
+its own; a batch that is replayed after a failure is found in the store's log
+and skipped.  Nothing depends on the order in which files arrive, so there is no
+watermark and no row comes too late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabulon.operators.quality import latest_per_key
+from tabulon.operators.store import VersionedStore
 from tabulon.sources import SCHEMAS
 
 
@@ -29,77 +26,56 @@ def table_stream(spark: SparkSession, folder: str, table: str, glob: str | None
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` arriving in ``folder``, with the table's declared schema.
 
-    ``glob`` selects the files (default: the table's own file name, as in a
-    folder of tables); files are taken oldest first.
+    Without ``glob``, ``folder`` is a folder of tables, and the table either a
+    file ``<table>.parquet`` or a folder of that name with part files.  With it,
+    the files of ``folder`` that it selects are read.  Files are taken oldest first.
     """
-    reader = (
-        spark.readStream.schema(SCHEMAS[table])
-        .option("pathGlobFilter", glob or f"{table}.parquet")
-        .option("latestFirst", False)
-    )
+    reader = spark.readStream.schema(SCHEMAS[table]).option("latestFirst", False)
+    if glob is None:
+        own = f"{folder.rstrip('/')}/{table}.parquet"
+        one_file = any(f.endswith(f"/{table}.parquet") for f in spark.read.schema(SCHEMAS[table]).parquet(own).inputFiles())
+        folder, glob = (folder, f"{table}.parquet") if one_file else (own, None)
+    if glob is not None:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
-def _trigger(writer, every: str | None):
-    """Process what is there and stop (``every`` None), or run a micro-batch at that interval."""
-    return writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
+def start_layers(events: DataFrame, sink: str, checkpoint: str, layer: Callable[[DataFrame, VersionedStore], DataFrame],
+                 every: str | None = None) -> StreamingQuery:
+    """Commit ``layer(batch, store)`` of every micro-batch to the store at ``sink``, exactly once.
 
-
-def start_append(df: DataFrame, sink: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Append rows to a Parquet file sink with exactly-once commits."""
-    writer = df.writeStream.outputMode("append").format("parquet") \
-        .option("path", sink).option("checkpointLocation", checkpoint)
-    return _trigger(writer, every).start()
-
-
-def start_update_log(df: DataFrame, sink: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Write an update-mode aggregate as an append-only log of changed keys per batch.
-
-    Batch ``n`` lands in ``<sink>/updates/log_batch=<n>``.  A replayed batch
-    appends identical rows to its own folder, which readers collapse.
+    With ``every`` None the query processes the files present and stops; with an
+    interval such as ``"1 minute"`` it keeps running and is returned to the caller.
     """
 
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{sink}/updates/log_batch={batch_id}")
-
-    writer = df.writeStream.outputMode("update").foreachBatch(append_batch) \
-        .option("checkpointLocation", checkpoint)
-    return _trigger(writer, every).start()
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        store, name = VersionedStore(batch.sparkSession, sink), f"{checkpoint}#{batch_id}"
+        if not store.has_batch(name):
+            kind = "base" if store.current_version() is None else "delta"
+            store.commit({"rows": layer(batch, store)}, name, kind)
 
+    writer = events.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
+    query = (writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)).start()
+    if every is None:
+        query.awaitTermination()
+    return query
 
-def _latest_snapshot(spark: SparkSession, sink: str) -> tuple[DataFrame | None, int]:
-    try:
-        snaps = spark.read.parquet(f"{sink}/snapshots")
-    except Exception:  # no snapshot written yet
-        return None, -1
-    upto = snaps.agg(F.max("upto")).first()[0]
-    return snaps.where(F.col("upto") == upto).drop("upto"), int(upto)
 
+def read_sums(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
+    """Sums per key over all committed layers; null keys form groups."""
+    return add_up(VersionedStore(spark, sink).read_layers("rows"), keys)
 
-def read_update_log(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
-    """Current table of an update log: for each key, its row from the latest batch.
 
-    Starts from the newest snapshot (see :func:`snapshot_update_log`) and
-    reads only the batch folders after it.
-    """
-    snapshot, upto = _latest_snapshot(spark, sink)
-    log = spark.read.parquet(f"{sink}/updates").where(F.col("log_batch") > F.lit(upto))
-    cols = [c for c in log.columns if c != "log_batch"]
-    if snapshot is not None:
-        log = log.unionByName(snapshot.select(*cols).withColumn("log_batch", F.lit(upto).cast(log.schema["log_batch"].dataType)))
-    return latest_per_key(log.select("log_batch", *cols), list(keys), ["log_batch"]).select(*cols)
+def add_up(layers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return layers.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in layers.columns if c not in keys])
 
 
-def snapshot_update_log(spark: SparkSession, sink: str, keys: Sequence[str]) -> int:
-    """Fold the log up to its newest batch into a snapshot; return that batch id.
+def fold_sums(spark: SparkSession, sink: str, keys: Sequence[str]) -> int:
+    """Fold all layers into one, so that later reads start from it; return its version.
 
-    Later reads start from the snapshot, so the rows a read touches stay
-    proportional to the table plus the batches since the last snapshot.
-    Nothing is deleted; old batch folders are simply no longer read.
+    Nothing is deleted; older layers are simply no longer read.
     """
-    upto = spark.read.parquet(f"{sink}/updates").agg(F.max("log_batch")).first()[0]
-    current = read_update_log(spark, sink, keys)
-    current.write.mode("errorifexists").parquet(f"{sink}/snapshots/upto={int(upto)}")
-    return int(upto)
+    store = VersionedStore(spark, sink)
+    return store.compact({"rows": lambda layers: add_up(layers, keys)}, f"fold-{store.current_version()}")

@@ -1,6 +1,7 @@
+import pytest
 from pyspark.sql import functions as F
 
-from tabulon.operators.store import VersionedStore
+from tabulon.operators.store import ConcurrentCommit, VersionedStore
 
 
 def test_commits_layers_and_ledger(spark, tmp_path):
@@ -25,3 +26,27 @@ def test_unlogged_version_is_invisible(spark, tmp_path):
     assert store.current_version() == 0 and store.read("t").count() == 1
     store.commit({"t": spark.range(2)}, "b1")
     assert store.current_version() == 1 and store.read("t").count() == 2
+
+
+def test_second_writer_of_a_version_fails(spark, tmp_path):
+    first, second = (VersionedStore(spark, str(tmp_path / "shared")) for _ in range(2))
+
+    def late(written):
+        # Another writer commits while this one is still writing.
+        second.commit({"t": spark.range(2)}, "b")
+        return spark.range(3)
+
+    with pytest.raises(ConcurrentCommit):
+        first.commit({"t": late}, "a")
+    assert first.has_batch("b") and not first.has_batch("a") and first.read("t").count() == 2
+    assert first.commit({"t": spark.range(3)}, "a") == 1
+
+
+def test_only_a_missing_log_counts_as_empty(spark, tmp_path):
+    store = VersionedStore(spark, str(tmp_path / "broken"))
+    assert store.current_version() is None
+    (tmp_path / "broken" / "_log").mkdir(parents=True)
+    # Not a Parquet file: stands for a log that cannot be read.
+    (tmp_path / "broken" / "_log" / "part-0.parquet").write_bytes(b"broken log")
+    with pytest.raises(Exception, match="part-0"):
+        store.current_version()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tabulon.sources import read_table
 from tabulon.streaming import ad_streams, rating_streams
-from tabulon.streaming.sources import read_update_log
+from tabulon.streaming.sources import fold_sums, read_sums
 from tests.sql_check import assert_matches_sql
 
 
@@ -41,11 +41,11 @@ def test_dedup_survives_restart(spark, small_dir, rating_files, tmp_path):
     landing, sink, ck = str(tmp_path / "in"), str(tmp_path / "sink"), str(tmp_path / "ck")
     _deliver(rating_files[:3], landing)
     rating_streams.run_ratings_dedup(spark, landing, sink, ck, glob="*.parquet", max_files_per_trigger=1)
-    first = spark.read.parquet(sink).count()
+    first = rating_streams.read_ratings(spark, sink).count()
     _deliver(rating_files[3:], landing)
     rating_streams.run_ratings_dedup(spark, landing, sink, ck, glob="*.parquet", max_files_per_trigger=1)
     rating_streams.run_ratings_dedup(spark, landing, sink, ck, glob="*.parquet", max_files_per_trigger=1)
-    out = spark.read.parquet(sink)
+    out = rating_streams.read_ratings(spark, sink)
     assert 0 < first < out.count()
     assert_matches_sql(out, small_dir, rating_streams.STREAM_RATINGS_DEDUP_SQL)
 
@@ -56,7 +56,7 @@ def test_daily_counts_survive_restart(spark, small_dir, rating_files, tmp_path):
     rating_streams.run_movie_daily_counts(spark, landing, sink, ck, glob="*.parquet", max_files_per_trigger=1)
     _deliver(rating_files[2:], landing)
     rating_streams.run_movie_daily_counts(spark, landing, sink, ck, glob="*.parquet", max_files_per_trigger=2)
-    out = read_update_log(spark, sink, rating_streams.DAILY_KEYS)
+    out = rating_streams.read_daily_counts(spark, sink)
     assert_matches_sql(out, small_dir, rating_streams.STREAM_MOVIE_DAILY_COUNTS_SQL)
 
 
@@ -66,7 +66,7 @@ def test_ad_counts_with_late_rows(spark, small_dir, tmp_path):
     landing, sink, ck = str(tmp_path / "in"), str(tmp_path / "sink"), str(tmp_path / "ck")
     _deliver(files, landing)
     ad_streams.run_ad_click_counts(spark, landing, sink, ck, glob="*.parquet", max_files_per_trigger=1)
-    out = read_update_log(spark, sink, ad_streams.HOURLY_KEYS)
+    out = read_sums(spark, sink, ad_streams.HOURLY_KEYS)
     assert_matches_sql(out, small_dir, ad_streams.STREAM_AD_CLICK_COUNTS_SQL)
 
 
@@ -80,15 +80,13 @@ def test_jobs_match_sql(spark, small_dir, job, sql):
 
 
 def test_snapshot_then_more_batches(spark, small_dir, rating_files, tmp_path):
-    from tabulon.streaming.sources import snapshot_update_log
-
     landing, sink, ck = str(tmp_path / "in"), str(tmp_path / "sink"), str(tmp_path / "ck")
     _deliver(rating_files[:3], landing)
     rating_streams.run_movie_daily_counts(spark, landing, sink, ck, glob="*.parquet", max_files_per_trigger=1)
-    snapshot_update_log(spark, sink, rating_streams.DAILY_KEYS)
+    fold_sums(spark, sink, rating_streams.DAILY_KEYS)
     _deliver(rating_files[3:], landing)
     rating_streams.run_movie_daily_counts(spark, landing, sink, ck, glob="*.parquet", max_files_per_trigger=1)
-    out = read_update_log(spark, sink, rating_streams.DAILY_KEYS)
+    out = rating_streams.read_daily_counts(spark, sink)
     assert_matches_sql(out, small_dir, rating_streams.STREAM_MOVIE_DAILY_COUNTS_SQL)
 
 
@@ -100,4 +98,13 @@ def test_continuous_trigger_runs_until_stopped(spark, small_dir, rating_files, t
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_matches_sql(spark.read.parquet(sink), small_dir, rating_streams.STREAM_RATINGS_DEDUP_SQL)
+    assert_matches_sql(rating_streams.read_ratings(spark, sink), small_dir, rating_streams.STREAM_RATINGS_DEDUP_SQL)
+
+
+def test_folder_tables_in_any_file_order(spark, small_dir, rating_files, tmp_path):
+    _deliver([rating_files[i] for i in (4, 0, 5, 2, 1, 3)], str(tmp_path / "movie_ratings.parquet"))
+    sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
+    rating_streams.run_ratings_dedup(spark, str(tmp_path), sink, ck, max_files_per_trigger=1)
+    assert_matches_sql(rating_streams.read_ratings(spark, sink), small_dir, rating_streams.STREAM_RATINGS_DEDUP_SQL)
+    rating_streams.run_movie_daily_counts(spark, str(tmp_path), f"{sink}-days", f"{ck}-days", max_files_per_trigger=1)
+    assert_matches_sql(rating_streams.read_daily_counts(spark, f"{sink}-days"), small_dir, rating_streams.STREAM_MOVIE_DAILY_COUNTS_SQL)
