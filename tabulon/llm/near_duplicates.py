@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tabulon.llm.components import components
-from tabulon.llm.tables import keep, keyed_texts, read_columns
+from tabulon.llm.tables import keep, keyed_texts, read_columns, spread
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: Signature entries: 0.3 percent of pairs at a similarity of 0.8 share no band, at 0.9 one in 180,000.
@@ -206,7 +206,7 @@ def _verified_links(members: DataFrame, rarity, least: float) -> DataFrame:
 
         return _links(nodes, reachable(_signatures(batch)[first], lambda a, b: similarity(of(a), of(b)) >= least))
 
-    dealt = members.select("part", "node", "signature", "text").repartition("part").sortWithinPartitions("part")
+    dealt = spread(members.select("part", "node", "signature", "text"), "part").sortWithinPartitions("part")
     return dealt.mapInArrow(_per_group("part", within), "a long, b long")
 
 

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.llm.tables import keep
+from tabulon.llm.tables import keep, spread
 
 #: Bits of the map of repeated anchors (16 MB), whatever the size of the corpus.
 MAP_BITS = 1 << 27
@@ -264,7 +264,7 @@ def _settle(kinds: DataFrame, shape: Windows, symbol: type, matcher: Matcher) ->
             yield taken.append_column("at", pa.array(at)).append_column("code", pa.array(_run_hashes(windows_in_rows(cores, sides), group)[row, at].view(np.int64)))
 
     many = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > BLOCK_KINDS).select("core")
-    few = kinds.join(many, "core", "left_anti").repartition("core").sortWithinPartitions("core")
+    few = spread(kinds.join(many, "core", "left_anti"), "core").sortWithinPartitions("core")
     result = "core long, kind long, windows long"
     matched = few.mapInArrow(match, result)
     windows = kinds.join(many, "core", "left_semi").select(*kinds.columns).mapInArrow(single, "core long, kind long, n long, at long, code long")

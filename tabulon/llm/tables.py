@@ -18,6 +18,15 @@ def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """Deal ``df`` by ``columns`` to as many tasks as the session shuffles to.
+
+    Spark merges small partitions unless their number is given; rows that are
+    small but take long (a file to read, a group to compare) would meet in one task.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def keep(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once to the shared folder and return it read back.
 

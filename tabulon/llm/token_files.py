@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.llm.pieces import byte_bpe_encoder, default_tokenizer, vocabulary_size
-from tabulon.llm.tables import keep, keyed_texts, read_columns
+from tabulon.llm.tables import keep, keyed_texts, read_columns, spread
 from tabulon.session import new_output_dir
 
 SEQUENCE_LENGTH = 2048
@@ -163,8 +163,8 @@ def read_token_index(files: DataFrame) -> DataFrame:
                         starts = pa.array(docs.column("start").to_numpy() + row["first_token"])
                         yield pa.record_batch({"doc_id": docs.column("doc_id"), "start": starts, "n_tokens": docs.column("n_tokens"), "ids_crc32": pa.array(sums, pa.int64())})
 
-    spread = files.select("path", "first_token").repartition("path")
-    return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    dealt = spread(files.select("path", "first_token"), "path")
+    return dealt.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_file_index(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm.tables import keep, read_columns
+from tabulon.llm.tables import keep, read_columns, spread
 from tabulon.session import new_output_dir
 
 #: Marks the skippable frame that holds a dictionary.
@@ -174,7 +174,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
 
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string"
-    return archives.select("path").repartition("path").mapInArrow(read, schema)
+    return spread(archives.select("path"), "path").mapInArrow(read, schema)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
