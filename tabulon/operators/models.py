@@ -128,7 +128,7 @@ def fit_kmeans(df: DataFrame, k: int, seed: int = 1, max_iter: int = 20, tol: fl
 
 
 def cluster_report(model, df: DataFrame, features: str = "features") -> tuple[DataFrame, DataFrame]:
-    """(one row per cluster: cluster, center, size, cost; rows with their ``cluster``).
+    """(one row per cluster: cluster, center, size, cost; rows with their ``cluster`` and ``squared_distance``).
 
     Clusters are renumbered by ascending lexicographic order of their centres,
     so the numbering does not depend on initialisation order.  The k centres
@@ -155,7 +155,7 @@ def cluster_report(model, df: DataFrame, features: str = "features") -> tuple[Da
     # k rows: the total over all clusters is a window over the whole (tiny) table.
     total = F.sum("_cost").over(Window.partitionBy())
     report = per_cluster.select("cluster", "center", "size", F.coalesce(total, F.lit(0.0)).alias("cost"))
-    return report, rows.drop("_sq")
+    return report, rows.withColumnRenamed("_sq", "squared_distance")
 
 
 

@@ -234,14 +234,19 @@ def wholesale_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "wholesale_spend").na.drop(how="any", subset=cols)
 
 
-def _segments(spark: SparkSession, tables_dir: str, k: int) -> tuple[DataFrame, DataFrame]:
-    """(one row per cluster, each customer's cluster) of the wholesale k-means."""
+def _wholesale_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-hot channel and region codes and unscaled spend of each customer, as a vector."""
     pipeline = Pipeline(stages=[
         OneHotEncoder(inputCols=["channel", "region"], outputCols=["channel_vec", "region_vec"], dropLast=True),
         VectorAssembler(inputCols=["channel_vec", "region_vec", *WHOLESALE_SPEND_COLUMNS], outputCol="features"),
     ])
     rows = wholesale_rows(spark, tables_dir)
-    feats = pipeline.fit(rows).transform(rows).select("customer_id", "features")
+    return pipeline.fit(rows).transform(rows).select("customer_id", "features")
+
+
+def _segments(spark: SparkSession, tables_dir: str, k: int) -> tuple[DataFrame, DataFrame]:
+    """(one row per cluster, each customer's cluster) of the wholesale k-means."""
+    feats = _wholesale_features(spark, tables_dir)
     report, assigned = cluster_report(fit_kmeans(feats, k=k), feats)
     return report, assigned.select("customer_id", "cluster")
 
@@ -259,6 +264,20 @@ def wholesale_segment_assignments(spark: SparkSession, tables_dir: str, k: int =
     return assigned
 
 
+def cluster_cost_held_out(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Size and cost of each wholesale cluster, apart for the 70% of customers fitted on and the held-out rest.
+
+    A cost that is much higher per held-out customer shows that the segments do not carry over.
+    """
+    feats = _wholesale_features(spark, tables_dir).withColumn("held", _test_share("customer_id") >= F.lit(0.7))
+    report, assigned = cluster_report(fit_kmeans(feats.where(~F.col("held")), k=k), feats)
+    distance = F.col("squared_distance")
+    costs = assigned.groupBy("cluster").agg(
+        F.count_if(~F.col("held")).alias("n_train"), F.count_if("held").alias("n_held"),
+        F.sum(F.when(~F.col("held"), distance)).alias("train_cost"), F.sum(F.when(F.col("held"), distance)).alias("held_cost"))
+    return report.select("cluster", "center").join(costs, "cluster", "left").na.fill(0)
+
+
 def reduce_points(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Top-3 principal components of the dense points, projected without centring."""
     rows = valid_points(spark, tables_dir).select("point_id", "features")

@@ -102,3 +102,30 @@ AD_VIEW_FEATURES_SQL = """
 SELECT view_id, CAST(length(ad_topic_line) AS INTEGER) AS ad_length, CAST(hour(viewed_at) AS INTEGER) AS hour
 FROM ad_views
 """
+
+
+# The title in a name such as "Lee, Dr. Ann": what stands between the first comma and the next full stop.
+_TITLE = r"(?s)^.*?, ([^.]*)\."
+
+
+def fill_passenger_ages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passengers with a missing age replaced by the median of their title and class, else of all passengers."""
+    title = F.when(F.col("name").rlike(_TITLE), F.regexp_extract("name", _TITLE, 1))
+    rows = read_table(spark, tables_dir, "passengers").select("passenger_id", title.alias("title"), "pclass", "age")
+    medians = rows.groupBy("title", "pclass").agg(F.median("age").alias("usual_age"))
+    overall = rows.agg(F.median("age")).scalar()
+    same = F.col("p.title").eqNullSafe(F.col("m.title")) & F.col("p.pclass").eqNullSafe(F.col("m.pclass"))
+    return rows.alias("p").join(medians.alias("m"), same, "left").select(
+        "passenger_id", "p.title", "p.pclass", F.coalesce("age", "usual_age", overall).alias("age"),
+        F.col("age").isNull().alias("was_missing"))
+
+
+FILL_PASSENGER_AGES_SQL = r"""
+WITH p AS (
+  SELECT passenger_id, pclass, age,
+         CASE WHEN regexp_matches(name, '^.*?, ([^.]*)\.', 's') THEN regexp_extract(name, '^.*?, ([^.]*)\.', 1, 's') END AS title
+  FROM passengers)
+SELECT passenger_id, title, pclass, age IS NULL AS was_missing,
+       coalesce(age, median(age) OVER (PARTITION BY title, pclass), median(age) OVER ()) AS age
+FROM p
+"""

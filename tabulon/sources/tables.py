@@ -71,6 +71,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("point_id", L), ("label", D), ("outcome", I), ("num_features", I),
         ("indices", T.ArrayType(I, True)), ("values", T.ArrayType(D, True)),
     ),
+    "scan_csv_lines": _schema(("line_id", L), ("line", S)),
+    "point_libsvm_lines": _schema(("line_id", L), ("line", S)),
 }
 
 
