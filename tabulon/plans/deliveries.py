@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.operators.quality import split_by_problem
-from tabulon.session import new_output_dir, write_table
+from tabulon.session import job_output_dir, write_table
 from tabulon.sources import read_table
 from tabulon.sources.tables import TUMOR_COLUMNS
 
@@ -42,7 +42,7 @@ def parse_scan_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def load_scan_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the measurement table and the quarantined lines of a CSV delivery; return the measurements."""
     scans, quarantined = parse_scan_lines(read_table(spark, tables_dir, "scan_csv_lines"))
-    out = new_output_dir(spark, "load_scan_csv")
+    out = job_output_dir(spark, "load_scan_csv")
     write_table(quarantined, f"{out}/quarantine")
     return write_table(scans, f"{out}/scans")
 
@@ -89,7 +89,7 @@ def parse_point_lines(lines: DataFrame, num_features: int) -> tuple[DataFrame, D
 def load_libsvm_points(spark: SparkSession, tables_dir: str, num_features: int = 10) -> DataFrame:
     """Write the point table and the quarantined lines of a LIBSVM delivery; return the points."""
     points, quarantined = parse_point_lines(read_table(spark, tables_dir, "point_libsvm_lines"), num_features)
-    out = new_output_dir(spark, "load_libsvm_points")
+    out = job_output_dir(spark, "load_libsvm_points")
     write_table(quarantined, f"{out}/quarantine")
     return write_table(points, f"{out}/points")
 

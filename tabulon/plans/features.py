@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tabulon.functions import densify, sparse_problem
 from tabulon.operators.features import assemble, index_strings, one_hot, scale
 from tabulon.operators.quality import split_by_problem
-from tabulon.session import new_output_dir, write_table
+from tabulon.session import job_output_dir, write_table
 from tabulon.sources import TUMOR_COLUMNS, read_table
 
 
@@ -96,7 +96,7 @@ def dense_points(points: DataFrame) -> tuple[DataFrame, DataFrame]:
 def densify_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine malformed sparse vectors and return the valid ones as dense arrays."""
     valid, quarantined = dense_points(read_table(spark, tables_dir, "labeled_points"))
-    write_table(quarantined, f"{new_output_dir(spark, 'densify_points')}/quarantine")
+    write_table(quarantined, f"{job_output_dir(spark, 'densify_points')}/quarantine")
     return valid.select("point_id", "label", "outcome", "features")
 
 

@@ -32,7 +32,7 @@ from tabulon.operators.models import (
 )
 from tabulon.operators.quality import split_by_problem
 from tabulon.plans.features import complete_scans, scaled_scans
-from tabulon.session import new_output_dir, write_table
+from tabulon.session import job_output_dir, write_table
 from tabulon.sources import WHOLESALE_SPEND_COLUMNS, read_table
 
 SEED = 12345
@@ -65,10 +65,10 @@ def _fit_report(spark: SparkSession, rows: DataFrame, label: str, features: list
 
 
 def _regression_report(spark: SparkSession, rows: DataFrame, label: str, features: list[str], id_cols: list[str],
-                       job: str, names: list[str] | None = None) -> DataFrame:
-    """Coefficient table of the fit; the residuals are written beside it."""
+                       out: str, names: list[str] | None = None) -> DataFrame:
+    """Coefficient table of the fit; the residuals are written to ``out``/residuals."""
     report, per_row = _fit_report(spark, rows, label, features, id_cols, names)
-    write_table(per_row, f"{new_output_dir(spark, job)}/residuals")
+    write_table(per_row, f"{out}/residuals")
     return report
 
 
@@ -80,7 +80,7 @@ def house_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def regress_house_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _regression_report(spark, house_rows(spark, tables_dir), "price", HOUSE_FEATURES, ["listing_id"],
-                              "regress_house_prices")
+                              job_output_dir(spark, "regress_house_prices"))
 
 
 def house_price_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,20 +99,21 @@ def regress_shopper_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["yearly_amount_spent", *SHOPPER_FEATURES]
     df = read_table(spark, tables_dir, "shopper_profiles").select("email", *cols).na.drop(how="any", subset=cols)
     return _regression_report(spark, assemble(df, SHOPPER_FEATURES), "yearly_amount_spent", SHOPPER_FEATURES,
-                              ["email"], "regress_shopper_spend")
+                              ["email"], job_output_dir(spark, "regress_shopper_spend"))
 
 
-def valid_points(spark: SparkSession, tables_dir: str, job: str | None = None) -> DataFrame:
-    """Well-formed labelled points with a dense ``features`` vector; malformed rows quarantined."""
+def valid_points(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Well-formed labelled points with a dense ``features`` vector; malformed rows go to ``out``/quarantine."""
     valid, quarantined = split_by_problem(read_table(spark, tables_dir, "labeled_points"), sparse_problem())
-    if job is not None:
-        write_table(quarantined, f"{new_output_dir(spark, job)}/quarantine")
+    if out is not None:
+        write_table(quarantined, f"{out}/quarantine")
     return valid.withColumn("features", array_to_vector(densify()))
 
 
 def regress_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = valid_points(spark, tables_dir, "regress_points").where(F.col("label").isNotNull())
-    return _regression_report(spark, rows, "label", POINT_FEATURES, ["point_id"], "regress_points")
+    out = job_output_dir(spark, "regress_points")
+    rows = valid_points(spark, tables_dir, out).where(F.col("label").isNotNull())
+    return _regression_report(spark, rows, "label", POINT_FEATURES, ["point_id"], out)
 
 
 # ---------------------------------------------------------------- classification
@@ -254,7 +255,7 @@ def _segments(spark: SparkSession, tables_dir: str, k: int) -> tuple[DataFrame,
 def segment_wholesale(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Five-means on one-hot codes and unscaled spend; writes each customer's cluster."""
     report, assigned = _segments(spark, tables_dir, k)
-    write_table(assigned, f"{new_output_dir(spark, 'segment_wholesale')}/assignments")
+    write_table(assigned, f"{job_output_dir(spark, 'segment_wholesale')}/assignments")
     return report
 
 
@@ -321,7 +322,7 @@ def tune_points_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     Validation scores are written as a side table.
     """
     scores, predictions = _tune_points(spark, tables_dir)
-    scores.write.parquet(f"{new_output_dir(spark, 'tune_points_rmse')}/validation")
+    scores.write.parquet(f"{job_output_dir(spark, 'tune_points_rmse')}/validation")
     return predictions
 
 
@@ -340,7 +341,7 @@ def tune_house_ridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, best, scores = tune(train, "listing_id", grid, lambda d, **p: fit_linear(d, **p), "r2", True,
                                train_ratio=0.8, seed=SEED)
     write_table(model.transform(test).select("listing_id", "label", "prediction"),
-                f"{new_output_dir(spark, 'tune_house_ridge')}/test_predictions")
+                f"{job_output_dir(spark, 'tune_house_ridge')}/test_predictions")
     return spark.createDataFrame(
         [(g["reg"], s, i == best) for i, (g, s) in enumerate(zip(grid, scores))],
         "reg_param double, validation_r2 double, chosen boolean",

@@ -18,6 +18,7 @@ from tabulon.functions import keyed_fraction, split_tags
 from tabulon.operators.similarity import (
     DEFAULT_PAIR_BUDGET,
     batch_pair_deltas,
+    items_with_strong_pairs,
     neighbours_of,
     pair_totals,
     score_pairs,
@@ -43,15 +44,22 @@ def _movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- similarity
 
-def pair_similarity(ratings: DataFrame, pair_budget: int = DEFAULT_PAIR_BUDGET) -> DataFrame:
+def pair_similarity(ratings: DataFrame, pair_budget: int = DEFAULT_PAIR_BUDGET,
+                    min_strength: int = 0) -> DataFrame:
     """Pair table ``movie_a < movie_b``, ``score``, ``strength`` from rating rows.
 
+    With ``min_strength``, movies without a pair above it are left out before
+    pairs are formed; pairs at or below it may still occur.
+
     Rated rows per user (a scan and a partial count) bound each user's item
     count, so heavy users are found without recomputing the per-user totals.
     """
     rated = ratings.where(F.col("rating").isNotNull())
     counts = rated.groupBy(F.col("user_id").alias("user")).agg(F.count("*").alias("n"))
-    return score_pairs(pair_totals(user_item_totals(rated), pair_budget, counts))
+    totals = user_item_totals(rated)
+    if min_strength:
+        totals = items_with_strong_pairs(totals, min_strength)
+    return score_pairs(pair_totals(totals, pair_budget, counts))
 
 
 def movie_pair_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +148,7 @@ def neighbour_table(pairs: DataFrame, min_score: float, min_strength: int, k: in
 def similar_movies_all_targets(spark: SparkSession, tables_dir: str, min_score: float = 0.97,
                                min_strength: int = 50, k: int = 10) -> DataFrame:
     """Write every movie's top-k neighbour table; return it."""
-    pairs = pair_similarity(_ratings(spark, tables_dir))
+    pairs = pair_similarity(_ratings(spark, tables_dir), min_strength=min_strength)
     table = neighbour_table(pairs, min_score, min_strength, k)
     return write_table(table, new_output_dir(spark, "similar_movies_all_targets"))
 
@@ -163,7 +171,7 @@ def approx_similar_pairs(spark: SparkSession, tables_dir: str, min_score: float
     pair table and are filtered on their exact totals, so every reported pair
     and value is exact and recall is 1.
     """
-    pairs = pair_similarity(_ratings(spark, tables_dir))
+    pairs = pair_similarity(_ratings(spark, tables_dir), min_strength=min_strength)
     return filter_compare(pairs, F.col("score") > F.lit(min_score), F.col("strength") > F.lit(min_strength))
 
 

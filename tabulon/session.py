@@ -15,6 +15,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+RUN_SETTING = "spark.tabulon.run"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for written tables; sets the checkpoint dir when it is unset."""
@@ -35,6 +37,18 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tabulon/{job}/{uuid.uuid4().hex}"
 
 
+def job_output_dir(spark: SparkSession, job: str) -> str:
+    """The folder for what ``job`` writes beside its result: residuals, quarantines, assignments, predictions.
+
+    A caller who wants to find these names the run in the session setting
+    ``spark.tabulon.run``; the folder is then ``<shared folder>/tabulon/<job>/<run>``.
+    A second run of a job under one name fails instead of mixing its files with
+    the first.  Without a name every run gets a fresh folder.
+    """
+    run = spark.conf.get(RUN_SETTING, None)
+    return f"{checkpoint_root(spark)}/tabulon/{job}/{run}" if run else new_output_dir(spark, job)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a new ``path`` and return the table read back.
 

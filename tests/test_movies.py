@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabulon.plans import movies
+from tabulon.sources import read_table
 from tests.sql_check import assert_matches_sql, duck
 from tests.util import dirs_fixture
 
@@ -179,3 +180,17 @@ def test_split_tags_matches_literal_split_on_random_text(spark):
         assert got == [_literal_split(v) for v in values]
 
     check()
+
+
+def test_leaving_out_weak_items_keeps_strong_pairs(spark, small_dir):
+    ratings = read_table(spark, small_dir, "movie_ratings")
+    for least in (3, 50):
+        strong = movies.pair_similarity(ratings).where(F.col("strength") > least)
+        pruned = movies.pair_similarity(ratings, min_strength=least).where(F.col("strength") > least)
+        rounded = [df.select("movie_a", "movie_b", "strength", F.round("score", 9)) for df in (strong, pruned)]
+        assert strong.count() == pruned.count() > 0
+        assert rounded[0].exceptAll(rounded[1]).isEmpty()
+
+
+def test_scores_stay_within_one(spark, small_dir):
+    assert movies.movie_pair_similarity(spark, small_dir).where("abs(score) > 1").isEmpty()
