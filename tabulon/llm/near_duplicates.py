@@ -15,7 +15,8 @@ Linked documents form a class.  Candidates first gather in groups by signature
 alone, then each group's texts are compared: a document is only compared with
 those not yet reached, so a group of close copies takes as many comparisons as
 it has members, not their square.  Groups too large for one task are dealt over
-several, which share some members; what those do not reach is compared with all.
+several, which share some members; then all but the largest class found is compared
+with the whole group.
 """
 
 from __future__ import annotations
@@ -261,11 +262,13 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     columns = [part.alias("part"), "node", "signature", "text"]
     links = keep(_verified_links(members.select(*columns).union(everywhere.select(*columns)), rarity, least), "verified_links")
     if large.limit(1).count():
-        # What no shared member reaches may still be like a member of another part.
-        classes = components(links)
-        reached = common.select("node").join(classes, "node").select(F.col("component").alias("class")).distinct()
-        own = large.join(classes.select("node", F.col("component").alias("class")), "node", "left").withColumn("class", F.coalesce("class", "node"))
-        rest = own.join(reached, "class", "left_anti").join(common.select("node"), "node", "left_anti").drop("class")
+        # Members of different parts may link two classes, so all but the largest class of a component are compared with all its members.
+        classes = components(links).select("node", F.col("component").alias("class"))
+        own = large.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+        counted = own.groupBy("component", "class").agg(F.count(F.lit(1)).alias("n"))
+        largest = counted.groupBy("component").agg(F.max(F.struct("n", "class")).alias("most")).select("component", "most.class")
+        # One row per large component; the shared members have met all others already.
+        rest = own.join(F.broadcast(largest), ["component", "class"], "left_anti").join(common.select("node"), "node", "left_anti").drop("class")
         chunks = rest.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("chunks"))
         chunk = F.pmod(F.xxhash64("node", F.lit(2)), F.col("chunks")).alias("chunk")
         asked = rest.drop("place").join(chunks, "component").select("component", "node", "signature", "text", chunk).join(places, "component")

@@ -60,6 +60,20 @@ def test_classes_equal_all_pairs(spark, texts, block, monkeypatch):
     assert got == plain_classes(texts, rarity)
 
 
+def test_one_link_joins_families_of_different_parts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    monkeypatch.setattr(near_duplicates, "SHARED", 4)
+    # Made-up texts: two families whose first words differ, and between them two texts that only link one to the other.
+    texts = []
+    for group in range(8):
+        for i, changed in enumerate([0] * 12 + [10, 20] + [31] * 12):
+            texts.append(" ".join([f"{'new' if at < changed else 'old'}{group}x{at}" for at in range(180)] + [f"own{group}x{i}"]))
+    table = documents(spark, texts)
+    expected = plain_classes(texts, word_rarity(table.select("text")))
+    assert set(expected.values()) == {(26 * group + 1, 26) for group in range(8)}
+    assert {r["doc_id"]: (r["class_id"], r["n_docs"]) for r in near_duplicate_classes(table).collect()} == expected
+
+
 def test_one_row_per_class_stays(spark, texts):
     table = documents(spark, texts)
     classes = {r["class_id"] for r in near_duplicate_classes(table).collect()}
