@@ -4,7 +4,8 @@ Vectors are cut into two halves, and each half is quantised by its own small
 codebook; the pair of nearest centroids names a vector's cell.  A query visits
 cells in the order of their two halves' summed distance, which a heap yields
 pair by pair from two sorted lists, until the visited cells hold the wanted
-share of all vectors.  Those vectors are then ranked by their true scores.
+share of all different vectors, and enough rows for a full answer.  Those vectors
+are then ranked by their true scores.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tabulon.llm.tables import keep, read_columns
 
 CENTROIDS = 32
-#: Share of all vectors that the cells a query visits hold at least.
+#: Share of all different vectors that the cells a query visits hold at least; copies count once.
 #: Vectors without cluster structure need this much for a recall of 0.9; clustered ones need less.
 SHARE = 0.6
 #: Vectors at most that the codebooks are fitted on.
@@ -45,21 +46,28 @@ def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
 
 
-def visited_cells(near: np.ndarray, far: np.ndarray, sizes: np.ndarray, wanted: float) -> list[tuple[int, int]]:
+def visited_cells(
+    near: np.ndarray, far: np.ndarray, sizes: np.ndarray, wanted: float, different: np.ndarray | None = None, wanted_different: float = 0,
+) -> list[tuple[int, int]]:
     """Centroid pairs by rising ``near[i] + far[j]`` until their cells hold ``wanted`` vectors.
 
+    ``different`` counts each cell's vectors without copies; of these the cells
+    hold ``wanted_different`` as well.
+
     Starts from the best pair; when pair (a, b) of the two sorted lists is taken,
     (a + 1, b) and (a, b + 1) enter the heap, so it stays as small as the lists.
     """
     rows, columns = np.argsort(near, kind="stable").tolist(), np.argsort(far, kind="stable").tolist()
+    different = (sizes if different is None else different).tolist()
     near, far, sizes = near.tolist(), far.tolist(), sizes.tolist()
-    heap, entered, visited, held = [(near[rows[0]] + far[columns[0]], 0, 0)], {(0, 0)}, [], 0
-    while heap and held < wanted:
+    heap, entered, visited, held, held_different = [(near[rows[0]] + far[columns[0]], 0, 0)], {(0, 0)}, [], 0, 0
+    while heap and (held < wanted or held_different < wanted_different):
         _, a, b = heapq.heappop(heap)
         i, j = rows[a], columns[b]
         if sizes[i][j]:
             visited.append((i, j))
             held += sizes[i][j]
+            held_different += different[i][j]
         for c, d in ((a + 1, b), (a, b + 1)):
             if c < len(rows) and d < len(columns) and (c, d) not in entered:
                 entered.add((c, d))
@@ -112,9 +120,11 @@ def search(
 
     entries = keep(vectors.mapInArrow(assign, "vec_id long, vector array<double>, first int, second int"), "multi_index")
     # At most one row per pair of centroids.
-    sizes = np.zeros((len(books[0]), len(books[1])), np.int64)
-    for cell in entries.groupBy("first", "second").count().collect():
-        sizes[cell["first"], cell["second"]] = cell["count"]
+    sizes, different = np.zeros((2, len(books[0]), len(books[1])), np.int64)
+    counts = F.count(F.lit(1)).alias("n"), F.countDistinct(F.xxhash64("vector")).alias("different")
+    for cell in entries.groupBy("first", "second").agg(*counts).collect():
+        at = cell["first"], cell["second"]
+        sizes[at], different[at] = cell["n"], cell["different"]
     queries = vectors.where(is_query)
     n_queries = queries.count()
     # Cells that share their first centroid are searched together, in blocks of bounded size.
@@ -127,7 +137,8 @@ def search(
             distances = -points[:, :half] @ books[0].T, -points[:, half:] @ books[1].T
             for n, (near, far) in enumerate(zip(*distances, strict=True)):
                 seconds: dict[int, list[int]] = {}
-                for i, j in visited_cells(near, far, sizes, share * sizes.sum()):
+                # One more than k, as the query's own row may be among them.
+                for i, j in visited_cells(near, far, sizes, k + 1, different, share * different.sum()):
                     seconds.setdefault(i, []).append(j)
                 rows += [(n, i, part, cells) for i, cells in seconds.items() for part in range(parts[i])]
             at, first, part, cells = zip(*rows, strict=True) if rows else [[]] * 4

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -43,6 +44,27 @@ def test_full_share_is_exact_with_odd_rows_and_small_blocks(spark):
     assert search(table.limit(0), "vec_id % 10 = 0").count() == 0
 
 
+def test_small_tables_give_every_neighbour(spark):
+    rng = np.random.default_rng(2)
+    vectors = dict(enumerate(rng.normal(size=(10, 6))))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, embedding array<double>")
+    got = Counter(r["query_id"] for r in search(table, "true").collect())
+    assert got == dict.fromkeys(vectors, 9)
+
+
+def test_copies_do_not_crowd_out_other_vectors(spark):
+    """A third of the rows are copies, which every query meets first."""
+    rng = np.random.default_rng(5)
+    others = rng.normal(size=(600, 16))
+    others /= np.linalg.norm(others, axis=1)[:, None]
+    others[:10] = others[:10] * 0.7 + 0.25
+    vectors = dict(enumerate([*others, *[np.full(16, 0.5)] * 300]))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in search(table, "vec_id < 10", k=500).collect()}
+    best = {(q, i) for q in range(10) for i, _ in brute_force(vectors, q, 500) if i < 600}
+    assert len(best & found) >= 0.9 * len(best)
+
+
 def test_cells_come_by_summed_distance():
     rng = np.random.default_rng(0)
     near, far, sizes = rng.random(6), rng.random(9), rng.integers(0, 4, (6, 9))
