@@ -145,12 +145,14 @@ def neighbour_table(pairs: DataFrame, min_score: float, min_strength: int, k: in
     return ranked.select("movie_id", F.col("rank").cast("int"), "neighbour_id", "score", "strength")
 
 
-def similar_movies_all_targets(spark: SparkSession, tables_dir: str, min_score: float = 0.97,
-                               min_strength: int = 50, k: int = 10) -> DataFrame:
+def all_neighbours(ratings: DataFrame, min_score: float = 0.97, min_strength: int = 50, k: int = 10) -> DataFrame:
+    """Every movie's top-k neighbour table from rating rows."""
+    return neighbour_table(pair_similarity(ratings, min_strength=min_strength), min_score, min_strength, k)
+
+
+def similar_movies_all_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every movie's top-k neighbour table; return it."""
-    pairs = pair_similarity(_ratings(spark, tables_dir), min_strength=min_strength)
-    table = neighbour_table(pairs, min_score, min_strength, k)
-    return write_table(table, new_output_dir(spark, "similar_movies_all_targets"))
+    return write_table(all_neighbours(_ratings(spark, tables_dir)), new_output_dir(spark, "similar_movies_all_targets"))
 
 
 SIMILAR_MOVIES_ALL_TARGETS_SQL = _PAIRS_CTE + """,
