@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.functions import keyed_fraction
+from tabulon.operators.sorting import number_rows
 
 
 def index_strings(df: DataFrame, cols: Sequence[str], handle_invalid: str = "error",
@@ -35,6 +36,19 @@ def index_strings(df: DataFrame, cols: Sequence[str], handle_invalid: str = "err
     return model, model.transform(df)
 
 
+def index_by_frequency(df: DataFrame, col: str, path: str) -> DataFrame:
+    """Each value of ``col`` with its rows and index, as :func:`index_strings` with 'keep' gives them, for any number of values.
+
+    Returns ``col``, ``n_rows`` and ``idx`` (from 0; most frequent first, ties in
+    ascending order, null last).  The values are sorted in parallel and written
+    to ``path``; no list of them reaches the driver.  Unseen values take the
+    index of null, which is the number of known ones.
+    """
+    counts = df.groupBy(col).agg(F.count("*").alias("n_rows"))
+    numbered = number_rows(counts, [F.col(col).isNull(), F.desc("n_rows"), F.col(col)], path)
+    return numbered.select(col, "n_rows", (F.col("position") - 1).alias("idx"))
+
+
 def one_hot(df: DataFrame, cols: Sequence[str], suffix: str = "_vec", handle_invalid: str = "error"):
     """One-hot vectors of integer codes with the last category dropped.
 

@@ -27,6 +27,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulon.session import write_table
+
 LOG_SCHEMA = "version bigint, batch_id string, kind string, attempt string"
 
 
@@ -63,18 +65,12 @@ class VersionedStore:
     def has_batch(self, batch_id: str) -> bool:
         return any(e[1] == batch_id for e in self._entries())
 
-    def version_path(self, table: str, version: int | None = None) -> str:
-        """Folder of one logged version of ``table`` (default: the latest)."""
-        entries = self._entries()
-        if not entries:
-            raise ValueError(f"store {self.path} has no committed version")
-        v = entries[-1][0] if version is None else version
-        attempt = next(e[3] for e in entries if e[0] == v)
-        return f"{self.path}/{table}/v={v}-{attempt}"
-
     def read(self, table: str, version: int | None = None) -> DataFrame:
-        """One stored version of ``table`` (default: the latest)."""
-        return self.spark.read.parquet(self.version_path(table, version))
+        """One logged version of ``table`` (default: the latest), without the layers below it."""
+        entries = [e for e in self._entries() if version is None or e[0] == version]
+        if not entries:
+            raise ValueError(f"store {self.path} has no such version")
+        return self.spark.read.parquet(f"{self.path}/{table}/v={entries[-1][0]}-{entries[-1][3]}")
 
     def delta_count(self) -> int:
         """Number of delta commits on top of the latest base."""
@@ -92,26 +88,19 @@ class VersionedStore:
         return self.spark.read.parquet(*paths)
 
     def commit(self, tables: dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]],
-               batch_id: str, kind: str = "base", partition_by: dict[str, list[str]] | None = None) -> int:
+               batch_id: str, kind: str = "base") -> int:
         """Write ``tables`` as the next version and log it under ``batch_id``.
 
         A value may be a callable taking the tables already written in this
         commit (read back from storage), so later tables build on earlier ones
-        without recomputing them.  ``partition_by`` lays a table out in
-        partition folders by the named columns.
+        without recomputing them.
         """
         current = self.current_version()
         version = 0 if current is None else current + 1
         attempt = uuid.uuid4().hex
         written: dict[str, DataFrame] = {}
         for name, df in tables.items():
-            frame = df(written) if callable(df) else df
-            writer = frame.write.mode("errorifexists")
-            if partition_by and name in partition_by:
-                writer = writer.partitionBy(*partition_by[name])
-            folder = f"{self.path}/{name}/v={version}-{attempt}"
-            writer.parquet(folder)
-            written[name] = self.spark.read.parquet(folder)
+            written[name] = write_table(df(written) if callable(df) else df, f"{self.path}/{name}/v={version}-{attempt}")
         entry = self.spark.range(1).select(
             F.lit(version).cast("bigint").alias("version"), F.lit(batch_id).alias("batch_id"),
             F.lit(kind).alias("kind"), F.lit(attempt).alias("attempt"),

@@ -30,9 +30,11 @@ from tabulon.operators.models import (
     training_history,
     tune,
 )
+from tabulon.operators.nearest import nearest_rows
 from tabulon.operators.quality import split_by_problem
+from tabulon.operators.sorting import number_rows
 from tabulon.plans.features import complete_scans, scaled_scans
-from tabulon.session import job_output_dir, write_table
+from tabulon.session import job_output_dir, new_output_dir, write_table
 from tabulon.sources import WHOLESALE_SPEND_COLUMNS, read_table
 
 SEED = 12345
@@ -89,6 +91,37 @@ def house_price_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_row
 
 
+def appraise_listings(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Each house's price as stored and as estimated from the ten most similar priced houses.
+
+    Similar means close in the five area statistics, each divided by its
+    deviation.  The estimate is the median price, so one odd sale does not move it.
+    """
+    listings = read_table(spark, tables_dir, "house_listings").dropDuplicates(["listing_id"]).na.drop(how="any", subset=HOUSE_FEATURES)
+    spread = listings.agg(*[F.stddev_samp(c).alias(c) for c in HOUSE_FEATURES]).first()
+    point = F.array(*[F.col(c) / F.lit(spread[c]) if spread[c] else F.lit(0.0) for c in HOUSE_FEATURES])
+    rows = write_table(listings.select(F.col("listing_id").alias("id"), "price", point.alias("point")), new_output_dir(spark, "house_points"))
+    priced = rows.where(F.col("price").isNotNull())
+    near = nearest_rows(rows, priced, k).join(priced.select(F.col("id").alias("neighbour"), F.col("price").alias("_price")), "neighbour")
+    # At most k rows per house.
+    estimates = near.groupBy("id").agg(F.count("*").cast("int").alias("n"), F.max("distance").alias("farthest"), F.median("_price").alias("estimate"))
+    return rows.join(estimates, "id", "left").select(F.col("id").alias("listing_id"), "price", F.coalesce("n", F.lit(0)).alias("n"), "farthest", "estimate")
+
+
+APPRAISE_LISTINGS_SQL = f"""
+WITH l AS (SELECT DISTINCT listing_id, price, {', '.join(HOUSE_FEATURES)} FROM house_listings
+           WHERE {' AND '.join(f'{c} IS NOT NULL' for c in HOUSE_FEATURES)}),
+s AS (SELECT {', '.join(f'nullif(stddev_samp({c}), 0) AS {c}' for c in HOUSE_FEATURES)} FROM l),
+p AS (SELECT listing_id, price, {', '.join(f'coalesce(l.{c} / s.{c}, 0) AS x{i}' for i, c in enumerate(HOUSE_FEATURES))} FROM l, s),
+d AS (SELECT a.listing_id, b.price, b.listing_id AS other,
+             round(sqrt({' + '.join(f'(a.x{i} - b.x{i}) ** 2' for i in range(len(HOUSE_FEATURES)))}), 9) AS distance
+      FROM p a JOIN p b ON a.listing_id <> b.listing_id AND b.price IS NOT NULL),
+k AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY distance, other) <= 10),
+e AS (SELECT listing_id, CAST(count(*) AS INTEGER) AS n, max(distance) AS farthest, median(price) AS estimate FROM k GROUP BY listing_id)
+SELECT p.listing_id, p.price, coalesce(n, 0) AS n, farthest, estimate FROM p LEFT JOIN e USING (listing_id)
+"""
+
+
 def linear_training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Objective per iteration of the house-price elastic-net fit."""
     rows = house_rows(spark, tables_dir).select(F.col("price").alias("label"), "features")
@@ -135,17 +168,25 @@ PASSENGER_NUMERIC = ["pclass", "age", "sibsp", "parch", "fare"]
 PASSENGER_CATEGORIES = ["sex", "embarked"]
 
 
+def _complete_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cols = ["survived", *PASSENGER_NUMERIC, *PASSENGER_CATEGORIES]
+    rows = read_table(spark, tables_dir, "passengers").select("passenger_id", *cols).na.drop(how="any", subset=cols)
+    return rows.withColumn("label", to_double("survived"))
+
+
 def passenger_test_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored held-out passengers: passenger_id, survived, probability, predicted.
 
     Indexers, encoders and the model are fitted on training rows only; test
     rows with a category unseen in training are left out by the indexer.
     """
-    cols = ["survived", *PASSENGER_NUMERIC, *PASSENGER_CATEGORIES]
-    rows = read_table(spark, tables_dir, "passengers").select("passenger_id", *cols).na.drop(how="any", subset=cols)
-    rows = rows.withColumn("label", to_double("survived"))
+    rows = _complete_passengers(spark, tables_dir)
     is_test = _test_share("passenger_id") >= F.lit(0.7)
-    train, test = rows.where(~is_test), rows.where(is_test)
+    return _survival_scores(rows.where(~is_test), rows.where(is_test))
+
+
+def _survival_scores(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Score ``test`` with the survival model fitted on ``train``; rows with an unseen category are left out."""
     pipeline = Pipeline(stages=[
         StringIndexer(inputCols=PASSENGER_CATEGORIES, outputCols=["sex_idx", "embarked_idx"],
                       stringOrderType="frequencyDesc", handleInvalid="skip"),
@@ -154,11 +195,45 @@ def passenger_test_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
                         outputCol="features"),
         _logistic_stage(),
     ])
-    model = pipeline.fit(train)
-    scored = scored_classes(model.transform(test))
+    scored = scored_classes(pipeline.fit(train).transform(test))
     return scored.select("passenger_id", "survived", F.col("p").alias("probability"), "predicted")
 
 
+def equal_folds(rows: DataFrame, label: str, key: str, folds: int, path: str) -> DataFrame:
+    """``rows`` with a ``fold`` from 0 on: each holds as many rows of every value of ``label`` as the others, give or take one.
+
+    Rows are dealt in turn, in the order of a keyed hash, so the folds do not
+    depend on partitioning.  The order is found in parallel and written to ``path``.
+    """
+    hashed = rows.withColumn("_hash", keyed_fraction(f"{SEED}:", F.col(key)))
+    numbered = number_rows(hashed, [label, "_hash", key], path)
+    # One row per value of the label.
+    starts = numbered.groupBy(label).agg(F.min("position").alias("_start"))
+    dealt = numbered.join(F.broadcast(starts), label).withColumn("fold", ((F.col("position") - F.col("_start")) % folds).cast("int"))
+    return dealt.select(*rows.columns, "fold")
+
+
+def cross_validate_survival(spark: SparkSession, tables_dir: str, folds: int = 10) -> DataFrame:
+    """Accuracy of the survival model on each of ten folds of equal make-up, fitted on the other nine.
+
+    The prediction of every scored passenger is written beside the result.
+    Passengers with a category that the other folds lack stay unscored.
+    """
+    out = job_output_dir(spark, "cross_validate_survival")
+    dealt = write_table(equal_folds(_complete_passengers(spark, tables_dir), "survived", "passenger_id", folds, f"{out}/order"), f"{out}/folds")
+    counts = dealt.groupBy("fold").agg(F.count("*").alias("n"), F.count_if(F.col("survived") == 1).alias("survivors"))
+    used = sorted(r["fold"] for r in counts.select("fold").collect())
+    for fold in used if len(used) > 1 else []:
+        held = F.col("fold") == fold
+        write_table(_survival_scores(dealt.where(~held), dealt.where(held)), f"{out}/predictions/fold={fold}")
+    if len(used) < 2:
+        return counts.select("fold", "n", "survivors", F.col("n").alias("unscored"), F.lit(None).cast("double").alias("accuracy"))
+    scored = spark.read.parquet(f"{out}/predictions").groupBy("fold").agg(
+        F.count("*").alias("scored"), F.avg((F.col("survived") == F.col("predicted")).cast("double")).alias("accuracy"))
+    return counts.join(scored, "fold", "left").select(
+        "fold", "n", "survivors", (F.col("n") - F.coalesce("scored", F.lit(0))).alias("unscored"), "accuracy")
+
+
 def _logistic_stage() -> LogisticRegression:
     """Unpenalised binomial logistic regression, at most 100 iterations."""
     return LogisticRegression(maxIter=100, regParam=0.0, tol=1e-6, family="binomial")

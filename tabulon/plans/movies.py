@@ -19,10 +19,12 @@ from tabulon.operators.similarity import (
     DEFAULT_PAIR_BUDGET,
     batch_pair_deltas,
     items_with_strong_pairs,
+    likely_strong_pairs,
     neighbours_of,
     pair_totals,
     score_pairs,
     sum_pair_totals,
+    totals_of_pairs,
     touched_item_totals,
     user_item_totals,
 )
@@ -169,11 +171,14 @@ def approx_similar_pairs(spark: SparkSession, tables_dir: str, min_score: float
                          min_strength: int = 50) -> DataFrame:
     """Movie pairs above strict score and strength thresholds, with exact score and strength.
 
-    The candidate pairs come from the same salted per-user join as the full
-    pair table and are filtered on their exact totals, so every reported pair
-    and value is exact and recall is 1.
+    A sample of users proposes pairs that are likely strong enough, and only
+    their totals are summed over all ratings.  Few pairs just above the strength
+    threshold may be missed; none is reported that does not belong.
     """
-    pairs = pair_similarity(_ratings(spark, tables_dir), min_strength=min_strength)
+    totals = write_table(user_item_totals(_ratings(spark, tables_dir)), new_output_dir(spark, "user_movie_totals"))
+    strong = items_with_strong_pairs(totals, min_strength)
+    likely = write_table(likely_strong_pairs(strong, min_strength), new_output_dir(spark, "likely_pairs"))
+    pairs = score_pairs(totals_of_pairs(totals, likely))
     return filter_compare(pairs, F.col("score") > F.lit(min_score), F.col("strength") > F.lit(min_strength))
 
 

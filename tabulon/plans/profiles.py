@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from tabulon.functions import hour, length
 from tabulon.operators.aggregates import numeric_profile, pairwise_correlations
+from tabulon.operators.ranks import mean_ranks
+from tabulon.plans.features import complete_scans
+from tabulon.session import new_output_dir
 from tabulon.sources import TUMOR_COLUMNS, WHOLESALE_SPEND_COLUMNS, read_table
 
 
@@ -32,6 +35,30 @@ def tumor_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairwise_correlations(read_table(spark, tables_dir, "tumor_scans"), TUMOR_COLUMNS)
 
 
+def redundant_measurements(spark: SparkSession, tables_dir: str, limit: float = 0.9) -> DataFrame:
+    """Groups of tumor measurements that put the samples in almost the same order, each with a representative.
+
+    Correlations are those of ranks, so only the order of values counts.  Two
+    measurements are linked above ``limit``, whatever the sign; a group is named
+    by its first one in table order.
+    """
+    ranks = mean_ranks(complete_scans(spark, tables_dir), TUMOR_COLUMNS, new_output_dir(spark, "redundant_measurements"))
+    # One row per pair of columns.
+    rho = {}
+    for r in pairwise_correlations(ranks, TUMOR_COLUMNS).where("corr IS NOT NULL").collect():
+        rho[r["col_a"], r["col_b"]] = rho[r["col_b"], r["col_a"]] = round(r["corr"], 9)
+    first = {c: c for c in TUMOR_COLUMNS}
+    for (a, b), value in rho.items():
+        if abs(value) > limit and first[a] != first[b]:
+            kept, joined = sorted((first[a], first[b]), key=TUMOR_COLUMNS.index)
+            first = {c: kept if f == joined else f for c, f in first.items()}
+    rows = []
+    for c in TUMOR_COLUMNS:
+        closest = max((o for o in TUMOR_COLUMNS if (c, o) in rho), key=lambda o: abs(rho[c, o]), default=None)
+        rows.append((c, first[c], closest, rho.get((c, closest))))
+    return spark.createDataFrame(rows, "measurement string, representative string, closest string, rho double")
+
+
 def _corr_sql(a: str, b: str) -> str:
     sxy, sxx, syy = f"regr_sxy({b}, {a})", f"regr_sxx({b}, {a})", f"regr_syy({b}, {a})"
     return (

@@ -2,34 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulon.operators.sorting import number_rows
 from tabulon.operators.windows import top_k_per_group
 from tabulon.plans.rating_cleaning import HALF_STARS
 from tabulon.session import new_output_dir, write_table
 from tabulon.sources import read_table
 
 ARRIVAL = ["received_at", "rated_at", "user_id", "movie_id", "rating"]
-# monotonically_increasing_id keeps the partition above this many bits of row number.
-_ROW_BITS = 33
-
-
-def number_rows(df: DataFrame, order: list[str], path: str, position: str = "position") -> DataFrame:
-    """``df`` with gapless positions from 1 on by ``order``, without sorting everything in one task.
-
-    The sorted rows are written to ``path`` with their partition and place in
-    it; the sizes of the partitions before, one small row each, do the rest.
-    """
-    place = F.monotonically_increasing_id()
-    placed = write_table(df.orderBy(*order).withColumn("_place", place), path)
-    part = F.shiftright("_place", _ROW_BITS)
-    sizes = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
-    row = F.col("_place").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    numbered = placed.withColumn("_part", part).join(starts, "_part")
-    return numbered.select((F.col("_before") + row + 1).alias(position), *df.columns)
 
 
 def rating_replay_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabulon.operators.store import VersionedStore
 from tabulon.session import new_output_dir
-from tabulon.streaming.sources import read_sums, start_layers, table_stream
+from tabulon.streaming.sources import read_sums, start_sums, table_stream
 
 HOURLY_KEYS = ["country", "window_start"]
 
@@ -19,7 +18,7 @@ def _hour_start(col: str) -> Column:
     return F.make_timestamp_ntz(F.year(v), F.month(v), F.dayofmonth(v), F.hour(v), F.lit(0), F.lit(0))
 
 
-def hourly_clicks(batch: DataFrame, store: VersionedStore) -> DataFrame:
+def hourly_clicks(batch: DataFrame) -> DataFrame:
     """Views and clicks per country and hour of ``viewed_at``; a null country is a group."""
     return batch.groupBy("country", _hour_start("viewed_at").alias("window_start")).agg(
         F.count("*").alias("views"), F.count_if(F.col("clicked_on_ad") == 1).alias("clicks")
@@ -29,9 +28,9 @@ def hourly_clicks(batch: DataFrame, store: VersionedStore) -> DataFrame:
 def run_ad_click_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
                         glob: str | None = None, max_files_per_trigger: int | None = None,
                         every: str | None = None) -> StreamingQuery:
-    """Keep hourly click counts of the files in ``source`` in the store at ``sink`` (see :func:`start_layers`)."""
+    """Keep hourly click counts of the files in ``source`` at ``sink`` (see :func:`start_sums`)."""
     views = table_stream(spark, source, "ad_views", glob, max_files_per_trigger)
-    return start_layers(views, sink, checkpoint, hourly_clicks, every)
+    return start_sums(views, sink, checkpoint, hourly_clicks, HOURLY_KEYS, every)
 
 
 def stream_ad_click_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,49 +5,42 @@ Rows may arrive in any order and any time after they were rated.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabulon.operators.store import VersionedStore
 from tabulon.session import new_output_dir
-from tabulon.streaming.sources import read_sums, start_layers, table_stream
+from tabulon.streaming.sources import read_sums, rows_not_in, start_batches, start_sums, stored_rows, table_stream
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "received_at"]
 
 
-def unseen_ratings(batch: DataFrame, store: VersionedStore) -> DataFrame:
-    """Distinct rows of ``batch`` that the store does not hold yet (all five columns equal, nulls equal).
+def run_ratings_dedup(spark: SparkSession, source: str, sink: str, checkpoint: str, glob: str | None = None,
+                      max_files_per_trigger: int | None = None, every: str | None = None) -> StreamingQuery:
+    """Add the distinct rows of the files in ``source`` that ``sink`` lacks (see :func:`start_batches`).
 
-    A resend repeats ``received_at``, so only the stored rows received on the
-    batch's own days are looked at; layers are ordered by day, so the scan skips most others.
+    Rows are the same if all five columns are equal, nulls included.  A resend
+    repeats ``received_at``, so only the stored rows received on the batch's own
+    days are looked at; files are ordered by day, so the scan skips most others.
     """
-    rows = batch.select(*RATING_COLUMNS).distinct().withColumn("received_on", F.to_date("received_at"))
-    rows = rows.repartitionByRange("received_on").sortWithinPartitions("received_on")
-    if store.current_version() is None:
-        return rows
-    # One row per day in the batch.
-    days = [r[0] for r in rows.select("received_on").distinct().collect()]
-    same_days = F.col("received_on").isin([d for d in days if d is not None])
-    if None in days:
-        same_days = F.coalesce(same_days, F.lit(False)) | F.col("received_on").isNull()
-    stored = store.read_layers("rows").where(same_days).alias("stored")
-    same = reduce(lambda a, b: a & b, [F.col(f"new.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in RATING_COLUMNS])
-    return rows.alias("new").join(stored, same, "left_anti")
 
+    def unseen(batch: DataFrame, folder: str) -> DataFrame:
+        rows = batch.select(*RATING_COLUMNS).distinct().withColumn("received_on", F.to_date("received_at"))
+        rows = rows.repartitionByRange("received_on").sortWithinPartitions("received_on")
+        # One row per day in the batch.
+        days = [r[0] for r in rows.select("received_on").distinct().collect()]
+        same_days = F.col("received_on").isin([d for d in days if d is not None])
+        if None in days:
+            same_days = F.coalesce(same_days, F.lit(False)) | F.col("received_on").isNull()
+        return rows_not_in(rows, stored_rows(batch.sparkSession, sink, rows.schema).where(same_days), RATING_COLUMNS)
 
-def run_ratings_dedup(spark: SparkSession, source: str, sink: str, checkpoint: str, glob: str | None = None,
-                      max_files_per_trigger: int | None = None, every: str | None = None) -> StreamingQuery:
-    """Add new distinct rows of the files in ``source`` to the store at ``sink`` (see :func:`start_layers`)."""
     events = table_stream(spark, source, "movie_ratings", glob, max_files_per_trigger)
-    return start_layers(events, sink, checkpoint, unseen_ratings, every)
+    return start_batches(events, sink, checkpoint, unseen, every)
 
 
 def read_ratings(spark: SparkSession, sink: str) -> DataFrame:
     """The distinct ratings stored at ``sink``."""
-    return VersionedStore(spark, sink).read_layers("rows").select(*RATING_COLUMNS)
+    return spark.read.option("recursiveFileLookup", True).parquet(sink).select(*RATING_COLUMNS)
 
 
 def stream_ratings_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +55,7 @@ STREAM_RATINGS_DEDUP_SQL = "SELECT DISTINCT user_id, movie_id, rating, rated_at,
 DAILY_KEYS = ["movie_id", "day"]
 
 
-def daily_sums(batch: DataFrame, store: VersionedStore) -> DataFrame:
+def daily_sums(batch: DataFrame) -> DataFrame:
     """Rows, non-null ratings and their total per movie and calendar day of ``rated_at``."""
     return batch.groupBy("movie_id", F.to_date("rated_at").alias("day")).agg(
         F.count("*").alias("n_rows"), F.count("rating").alias("n_ratings"), F.sum("rating").alias("total")
@@ -72,9 +65,9 @@ def daily_sums(batch: DataFrame, store: VersionedStore) -> DataFrame:
 def run_movie_daily_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
                            glob: str | None = None, max_files_per_trigger: int | None = None,
                            every: str | None = None) -> StreamingQuery:
-    """Keep per-movie daily sums of the files in ``source`` in the store at ``sink`` (see :func:`start_layers`)."""
+    """Keep per-movie daily sums of the files in ``source`` at ``sink`` (see :func:`start_sums`)."""
     events = table_stream(spark, source, "movie_ratings", glob, max_files_per_trigger)
-    return start_layers(events, sink, checkpoint, daily_sums, every)
+    return start_sums(events, sink, checkpoint, daily_sums, DAILY_KEYS, every)
 
 
 def read_daily_counts(spark: SparkSession, sink: str) -> DataFrame:

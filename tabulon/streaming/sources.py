@@ -4,21 +4,23 @@ Sources are Parquet file streams: new files in a folder become new rows, and
 the checkpoint records which files were read, so a restarted query resumes
 where it stopped.
 
-Every micro-batch is committed once to a :class:`VersionedStore`, as a layer of
-its own; a batch that is replayed after a failure is found in the store's log
-and skipped.  Nothing depends on the order in which files arrive, so there is no
-watermark and no row comes too late.
+Every micro-batch appends its rows to a folder of its own.  A batch that is
+replayed after a failure appends only the rows that the first attempt did not
+leave there, so each counts once.  Nothing depends on the order in which files
+arrive, so there is no watermark and no row comes too late.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tabulon.operators.store import VersionedStore
 from tabulon.sources import SCHEMAS
 
 
@@ -42,40 +44,64 @@ def table_stream(spark: SparkSession, folder: str, table: str, glob: str | None
     return reader.parquet(folder)
 
 
-def start_layers(events: DataFrame, sink: str, checkpoint: str, layer: Callable[[DataFrame, VersionedStore], DataFrame],
-                 every: str | None = None) -> StreamingQuery:
-    """Commit ``layer(batch, store)`` of every micro-batch to the store at ``sink``, exactly once.
+def stored_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows below ``path``; none if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
 
-    With ``every`` None the query processes the files present and stops; with an
-    interval such as ``"1 minute"`` it keeps running and is returned to the caller.
+
+def rows_not_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` whose keys are not in ``stored``; nulls equal nulls."""
+    same = reduce(lambda a, b: a & b, [F.col(f"new.`{c}`").eqNullSafe(F.col(f"stored.`{c}`")) for c in keys])
+    return rows.alias("new").join(stored.alias("stored"), same, "left_anti")
+
+
+def start_batches(events: DataFrame, sink: str, checkpoint: str, new_rows: Callable[[DataFrame, str], DataFrame],
+                  every: str | None = None) -> StreamingQuery:
+    """Append ``new_rows(batch, folder)`` of every micro-batch to its own ``folder`` below ``sink``.
+
+    ``new_rows`` leaves out what the folder holds already.  A sink belongs to one
+    checkpoint, which numbers its batches.  With ``every`` None the query
+    processes the files present and stops; with an interval such as
+    ``"1 minute"`` it keeps running and is returned to the caller.
     """
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        store, name = VersionedStore(batch.sparkSession, sink), f"{checkpoint}#{batch_id}"
-        if not store.has_batch(name):
-            kind = "base" if store.current_version() is None else "delta"
-            store.commit({"rows": layer(batch, store)}, name, kind)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{sink}/batch={batch_id}"
+        new_rows(batch, folder).write.mode("append").parquet(folder)
 
-    writer = events.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
+    writer = events.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     query = (writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)).start()
     if every is None:
         query.awaitTermination()
     return query
 
 
-def read_sums(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
-    """Sums per key over all committed layers; null keys form groups."""
-    return add_up(VersionedStore(spark, sink).read_layers("rows"), keys)
+def start_sums(events: DataFrame, sink: str, checkpoint: str, sums: Callable[[DataFrame], DataFrame], keys: Sequence[str],
+               every: str | None = None) -> StreamingQuery:
+    """Keep ``sums(batch)`` per ``keys`` of every micro-batch at ``sink`` (see :func:`start_batches`, :func:`read_sums`)."""
+
+    def new_sums(batch: DataFrame, folder: str) -> DataFrame:
+        rows = sums(batch)
+        return rows_not_in(rows, stored_rows(batch.sparkSession, folder, rows.schema), keys)
 
+    return start_batches(events, sink, checkpoint, new_sums, every)
 
-def add_up(layers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return layers.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in layers.columns if c not in keys])
+
+def read_sums(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
+    """Sums per key over all batches; null keys form groups."""
+    rows = spark.read.option("recursiveFileLookup", True).parquet(sink)
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys])
 
 
-def fold_sums(spark: SparkSession, sink: str, keys: Sequence[str]) -> int:
-    """Fold all layers into one, so that later reads start from it; return its version.
+def fold_sums(spark: SparkSession, sink: str, keys: Sequence[str], new_sink: str) -> None:
+    """Write the sums of all batches at ``sink`` to ``new_sink`` as one.
 
-    Nothing is deleted; older layers are simply no longer read.
+    A stopped stream that is started again with its checkpoint and ``new_sink``
+    goes on from there, and reads no longer visit one folder per batch.
     """
-    store = VersionedStore(spark, sink)
-    return store.compact({"rows": lambda layers: add_up(layers, keys)}, f"fold-{store.current_version()}")
+    read_sums(spark, sink, keys).write.parquet(f"{new_sink}/folded")

@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tabulon.operators.similarity import likely_strong_pairs, pair_totals, totals_of_pairs, user_item_totals
 from tabulon.plans import movies
 from tabulon.sources import read_table
 from tests.sql_check import assert_matches_sql, duck
@@ -125,6 +126,18 @@ def test_approx_pairs_subset_with_exact_values(spark, tables_dir):
         assert n == exact[k][1] and math.isclose(s, exact[k][0], rel_tol=1e-9)
 
 
+def test_sampled_pairs_find_nearly_all_strong_ones(spark, data_root):
+    totals = user_item_totals(read_table(spark, f"{data_root}/sf0.1", "movie_ratings")).cache()
+    every = pair_totals(totals)
+    strong = {(r.item_a, r.item_b): tuple(r)[2:] for r in every.where("n > 50").collect()}
+    likely = likely_strong_pairs(totals, 50)
+    found = {(r.item_a, r.item_b): tuple(r)[2:] for r in totals_of_pairs(totals, likely).where("n > 50").collect()}
+    assert len(strong) > 200 and found.keys() <= strong.keys() and len(found) >= 0.98 * len(strong)
+    assert all(math.isclose(x, y, rel_tol=1e-9) for pair in found for x, y in zip(found[pair], strong[pair]))
+    # Far fewer pairs are looked at than there are.
+    assert likely.count() < 0.05 * every.count()
+
+
 def test_target_rows_of_all_targets_equal_similar_movies(spark, tables_dir):
     one = [(r.rank, r.movie_id, r.strength) for r in movies.similar_movies(spark, tables_dir).orderBy("rank").collect()]
     every = movies.similar_movies_all_targets(spark, tables_dir).where("movie_id = 7").orderBy("rank").collect()

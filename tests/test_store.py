@@ -23,9 +23,9 @@ def test_unlogged_version_is_invisible(spark, tmp_path):
     store.commit({"t": spark.range(1)}, "b0")
     # a folder written without its log row, as after a failed job
     spark.range(5).write.parquet(f"{path}/t/v=1-failed")
-    assert store.current_version() == 0 and store.read("t").count() == 1
+    assert store.current_version() == 0 and store.read_layers("t").count() == 1
     store.commit({"t": spark.range(2)}, "b1")
-    assert store.current_version() == 1 and store.read("t").count() == 2
+    assert store.current_version() == 1 and store.read_layers("t").count() == 2
 
 
 def test_second_writer_of_a_version_fails(spark, tmp_path):
@@ -38,7 +38,7 @@ def test_second_writer_of_a_version_fails(spark, tmp_path):
 
     with pytest.raises(ConcurrentCommit):
         first.commit({"t": late}, "a")
-    assert first.has_batch("b") and not first.has_batch("a") and first.read("t").count() == 2
+    assert first.has_batch("b") and not first.has_batch("a") and first.read_layers("t").count() == 2
     assert first.commit({"t": spark.range(3)}, "a") == 1
 
 

@@ -83,10 +83,11 @@ def test_snapshot_then_more_batches(spark, small_dir, rating_files, tmp_path):
     landing, sink, ck = str(tmp_path / "in"), str(tmp_path / "sink"), str(tmp_path / "ck")
     _deliver(rating_files[:3], landing)
     rating_streams.run_movie_daily_counts(spark, landing, sink, ck, glob="*.parquet", max_files_per_trigger=1)
-    fold_sums(spark, sink, rating_streams.DAILY_KEYS)
+    folded = f"{sink}-folded"
+    fold_sums(spark, sink, rating_streams.DAILY_KEYS, folded)
     _deliver(rating_files[3:], landing)
-    rating_streams.run_movie_daily_counts(spark, landing, sink, ck, glob="*.parquet", max_files_per_trigger=1)
-    out = rating_streams.read_daily_counts(spark, sink)
+    rating_streams.run_movie_daily_counts(spark, landing, folded, ck, glob="*.parquet", max_files_per_trigger=1)
+    out = rating_streams.read_daily_counts(spark, folded)
     assert_matches_sql(out, small_dir, rating_streams.STREAM_MOVIE_DAILY_COUNTS_SQL)
 
 
@@ -108,3 +109,27 @@ def test_folder_tables_in_any_file_order(spark, small_dir, rating_files, tmp_pat
     assert_matches_sql(rating_streams.read_ratings(spark, sink), small_dir, rating_streams.STREAM_RATINGS_DEDUP_SQL)
     rating_streams.run_movie_daily_counts(spark, str(tmp_path), f"{sink}-days", f"{ck}-days", max_files_per_trigger=1)
     assert_matches_sql(rating_streams.read_daily_counts(spark, f"{sink}-days"), small_dir, rating_streams.STREAM_MOVIE_DAILY_COUNTS_SQL)
+
+
+def test_replayed_batches_count_once(spark, small_dir, rating_files, tmp_path):
+    """A batch that was written but not recorded runs again; a part of it may be all that was left."""
+    landing = str(tmp_path / "in")
+    _deliver(rating_files[:3], landing)
+    for run, read, sql in (
+        (rating_streams.run_ratings_dedup, rating_streams.read_ratings, rating_streams.STREAM_RATINGS_DEDUP_SQL),
+        (rating_streams.run_movie_daily_counts, rating_streams.read_daily_counts, rating_streams.STREAM_MOVIE_DAILY_COUNTS_SQL),
+    ):
+        sink, ck = str(tmp_path / run.__name__), str(tmp_path / f"{run.__name__}-ck")
+        run(spark, landing, sink, ck, glob="*.parquet", max_files_per_trigger=1)
+        os.remove(os.path.join(ck, "commits", "2"))
+        os.remove(os.path.join(ck, "commits", ".2.crc"))
+        written = [f for f in os.listdir(f"{sink}/batch=2") if f.endswith(".parquet")]
+        if len(written) > 1:
+            os.remove(os.path.join(f"{sink}/batch=2", written[0]))
+        run(spark, landing, sink, ck, glob="*.parquet", max_files_per_trigger=1)
+        folder = tmp_path / f"{run.__name__}-tables"
+        folder.mkdir()
+        spark.read.parquet(*rating_files[:3]).coalesce(1).write.parquet(str(folder / "staged"))
+        part = next(f for f in (folder / "staged").iterdir() if f.name.endswith(".parquet"))
+        shutil.copy(part, folder / "movie_ratings.parquet")
+        assert_matches_sql(read(spark, sink), str(folder), sql)
