@@ -19,11 +19,6 @@ from pyspark.sql import types as T
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
-def group_stats(df: DataFrame, keys: Sequence[str], aggs: dict[str, Column]) -> DataFrame:
-    """One row per key combination present (null keys form their own group)."""
-    return df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in aggs.items()])
-
-
 def column_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Per column: name, type, non-null count, mean, sample deviation, min and max.
 

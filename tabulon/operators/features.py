@@ -8,9 +8,10 @@ covariance) on the driver; the rows themselves stay distributed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, PCA, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -82,7 +83,53 @@ def pca_components(df: DataFrame, col: str, k: int) -> np.ndarray:
     such loading when magnitudes tie within 1e-9.
     """
     model = PCA(k=k, inputCol=col, outputCol="_pca").fit(df.select(col))
-    pc = model.pc.toArray().copy()
+    return _with_fixed_signs(model.pc.toArray().copy())
+
+
+def wide_components(df: DataFrame, col: str, k: int, extra: int = 10, tolerance: float = 1e-9, max_rounds: int = 100, seed: int = 1) -> np.ndarray:
+    """As :func:`pca_components`, for tables so wide that no features x features matrix fits the driver.
+
+    A random set of k + ``extra`` directions is multiplied by the covariance
+    matrix, row by row in the partitions, and made orthogonal again, until the
+    first k stay where they are.  Each round is one scan, and the driver holds
+    features x (k + ``extra``) numbers.  ``col`` is an array or vector of
+    doubles without nulls.
+    """
+    x = vector_to_array(F.col(col)) if dict(df.dtypes)[col] == "vector" else F.col(col)
+    rows = df.select(x.alias("x"))
+    means = rows.select(F.posexplode("x").alias("at", "value")).groupBy("at").agg(F.avg("value").alias("mean"), F.count("*").alias("n")).toPandas()
+    mean, n = means.sort_values("at")["mean"].to_numpy(), int(means["n"].max())
+    width = min(k + extra, len(mean))
+    basis, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(len(mean), width)))
+    found = np.zeros((len(mean), 0))
+
+    def times_covariance(basis: np.ndarray) -> np.ndarray:
+        shared = df.sparkSession.sparkContext.broadcast((basis, mean))
+
+        def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            basis, mean = shared.value
+            total = np.zeros_like(basis)
+            for batch in batches:
+                part = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(-1, len(mean)) - mean
+                total += part.T @ (part @ basis)
+            yield pa.record_batch({"at": np.arange(len(mean)), "sums": pa.array(list(total), pa.list_(pa.float64()))})
+
+        summed = rows.mapInArrow(products, "at long, sums array<double>").groupBy("at").agg(F.array(*[F.sum(F.col("sums")[i]) for i in range(width)]).alias("sums"))
+        shaped = summed.orderBy("at").toArrow()["sums"].combine_chunks().flatten().to_numpy()
+        return shaped.reshape(len(mean), width) / max(1, n - 1)
+
+    for _ in range(max_rounds):
+        image = times_covariance(basis)
+        # The covariance matrix seen within the directions so far.
+        _, turn = np.linalg.eigh(basis.T @ image)
+        before, found = found, (basis @ turn)[:, ::-1][:, :k]
+        if before.size and np.abs(np.abs((before * found).sum(axis=0)) - 1).max() <= tolerance:
+            break
+        basis, _ = np.linalg.qr(image)
+    return _with_fixed_signs(found)
+
+
+def _with_fixed_signs(pc: np.ndarray) -> np.ndarray:
     for j in range(pc.shape[1]):
         mags = np.abs(pc[:, j])
         lead = int(np.flatnonzero(mags >= mags.max() - 1e-9)[0])

@@ -159,34 +159,11 @@ def cluster_report(model, df: DataFrame, features: str = "features") -> tuple[Da
 
 
 
-def training_fit(spark: SparkSession, model) -> DataFrame:
-    """RMSE and R-squared of a linear fit on its own training rows."""
-    s = model.summary
-    return spark.createDataFrame([(float(s.rootMeanSquaredError), float(s.r2), int(s.numInstances))],
-                                 "rmse double, r2 double, n_rows bigint")
-
-
 def residuals(model, df: DataFrame, keys: Sequence[str], label: str = "label") -> DataFrame:
     """Label minus prediction per row, keeping the row keys."""
     return model.transform(df).select(*keys, (F.col(label) - F.col("prediction")).alias("residual"))
 
 
-def predict_value(model, df: DataFrame) -> DataFrame:
-    """Regression predictions for held-out rows (adds ``prediction``)."""
-    return model.transform(df)
-
-
-def cluster_centers(spark: SparkSession, model) -> DataFrame:
-    """One row per cluster and dimension: ``cluster``, ``dim``, ``value`` (model numbering)."""
-    rows = [(i, j, float(v)) for i, c in enumerate(model.clusterCenters()) for j, v in enumerate(c)]
-    return spark.createDataFrame(rows, "cluster int, dim int, value double")
-
-
-def assign_clusters(model, df: DataFrame) -> DataFrame:
-    """Nearest centre per row (adds ``prediction``)."""
-    return model.transform(df)
-
-
 def cluster_cost(model, df: DataFrame, features: str = "features") -> DataFrame:
     """Sum of squared distances of any rows to their nearest fitted centre.
 
@@ -219,10 +196,3 @@ def regression_score(df: DataFrame, metric: str = "rmse", label: str = "label",
     if metric == "r2":
         return df.agg((F.lit(1.0) - F.try_divide(F.sum(err * err), F.var_pop(label) * F.count("*"))).alias("r2"))
     raise ValueError(f"unknown metric {metric}")
-
-
-def validation_scores(spark: SparkSession, candidates: Sequence[dict], scores: Sequence[float],
-                      best: int, metric: str) -> DataFrame:
-    """One row per candidate: its parameters (as text), validation score and whether it won."""
-    rows = [(i, str(sorted(c.items())), float(s), i == best) for i, (c, s) in enumerate(zip(candidates, scores))]
-    return spark.createDataFrame(rows, f"candidate int, params string, validation_{metric} double, chosen boolean")

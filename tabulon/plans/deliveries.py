@@ -2,7 +2,8 @@
 
 Deliveries may be concatenated, so headers, comments and blank lines can stand
 anywhere.  A broken line never fails the load: it goes to a quarantine table
-with its text and a reason.
+with its text and a reason.  A line end left at the end of a line (LF or CRLF)
+is no part of it, so files from any system give the same table.
 """
 
 from __future__ import annotations
@@ -17,10 +18,14 @@ from tabulon.sources.tables import TUMOR_COLUMNS
 
 SCAN_HEADER = ",".join(c.replace("_", " ") for c in TUMOR_COLUMNS)
 _SCAN_FIELDS = len(TUMOR_COLUMNS) + 1
-_SCAN_LINE = r"^\d{1,18}(,(-?\d+(\.\d+)?)?){%d}$" % len(TUMOR_COLUMNS)
+_SCAN_LINE = r"^\d+(,(-?\d+(\.\d+)?)?){%d}\z" % len(TUMOR_COLUMNS)
 
 _NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)"
-_POINT_LINE = rf"^{_NUMBER}( +\d+:{_NUMBER})*$"
+_POINT_LINE = rf"^{_NUMBER}( +\d+:{_NUMBER})*\z"
+
+
+def _without_line_end(line: str) -> Column:
+    return F.regexp_replace(line, r"\r?\n?\z", "")
 
 
 def parse_scan_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -29,12 +34,13 @@ def parse_scan_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     The header names the 30 measurements but not the row number in front of
     them, so fields are read by position under a declared schema.
     """
-    text = F.trim("line")
+    text = _without_line_end("line")
     problem = (
-        F.when(F.size(F.split("line", ",", -1)) != _SCAN_FIELDS, F.lit(f"not {_SCAN_FIELDS} fields"))
+        F.when(F.size(F.split(text, ",", -1)) != _SCAN_FIELDS, F.lit(f"not {_SCAN_FIELDS} fields"))
         .when(~text.rlike(_SCAN_LINE), F.lit("a field is not a number"))
+        .when(F.substring_index(text, ",", 1).try_cast("bigint").isNull(), F.lit("the row number is too large"))
     )
-    valid, quarantined = split_by_problem(lines.where((text != "") & (text != SCAN_HEADER)), problem)
+    valid, quarantined = split_by_problem(lines.where((F.trim(text) != "") & (text != SCAN_HEADER)), problem)
     schema = ", ".join(["row_no BIGINT", *[f"{c} DOUBLE" for c in TUMOR_COLUMNS]])
     return valid.select(F.from_csv(text, schema).alias("scan")).select("scan.*"), quarantined
 
@@ -49,8 +55,8 @@ def load_scan_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 LOAD_SCAN_CSV_SQL = f"""
 WITH d AS (
-  SELECT string_split(trim(line), ',') AS f FROM scan_csv_lines
-  WHERE regexp_full_match(trim(line), '\\d+(,(-?\\d+(\\.\\d+)?)?){{{len(TUMOR_COLUMNS)}}}'))
+  SELECT string_split(line, ',') AS f FROM scan_csv_lines
+  WHERE regexp_full_match(line, '\\d+(,(-?\\d+(\\.\\d+)?)?){{{len(TUMOR_COLUMNS)}}}'))
 SELECT CAST(f[1] AS BIGINT) AS row_no,
   {", ".join(f"CAST(nullif(f[{i}], '') AS DOUBLE) AS {c}" for i, c in enumerate(TUMOR_COLUMNS, 2))}
 FROM d
@@ -67,7 +73,7 @@ def parse_point_lines(lines: DataFrame, num_features: int) -> tuple[DataFrame, D
     Positions count from 1 in the text and from 0 in ``indices``; zero values
     are left out.
     """
-    text = F.trim("line")
+    text = F.trim(_without_line_end("line"))
     items = F.split(text, " +")
     pairs = F.slice(items, 2, F.size(items))
     positions = F.transform(pairs, _position)

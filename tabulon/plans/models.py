@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions import densify, hour, keyed_fraction, length, sparse_problem, to_double
-from tabulon.operators.features import assemble, pca_components, project
+from tabulon.operators.features import assemble, pca_components, project, wide_components
 from tabulon.operators.models import (
     cluster_report,
     coefficient_rows,
@@ -368,6 +368,13 @@ def reduce_tumor_scans(spark: SparkSession, tables_dir: str, k: int = 4) -> Data
     return project(scaled, "scaled", comps).select("scan_id", "pcs")
 
 
+def reduce_wide_scans(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    """The projections of ``reduce_tumor_scans``, by a search that also serves tables of very many measurements."""
+    _, scaled = scaled_scans(complete_scans(spark, tables_dir))
+    rows = write_table(scaled.select("scan_id", vector_to_array("scaled").alias("scaled")), new_output_dir(spark, "scaled_scans"))
+    return project(rows, "scaled", wide_components(rows, "scaled", k)).select("scan_id", "pcs")
+
+
 # ---------------------------------------------------------------- tuning
 
 POINT_GRID = [{"reg": r, "fit_intercept": fi, "l1_ratio": a}

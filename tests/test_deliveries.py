@@ -33,3 +33,16 @@ def test_broken_point_lines_are_quarantined(spark):
     points, broken = deliveries.parse_point_lines(spark.createDataFrame([(x,) for x in lines], "line string"), 4)
     assert sorted(tuple(r) for r in points.collect()) == [(-2.5, 4, [], []), (1.0, 4, [0, 3], [2.0, -1.5])]
     assert broken.count() == 7
+
+
+def test_line_ends_change_nothing(spark):
+    # made-up deliveries of the same lines with each kind of line end
+    full = ",".join(["7", "1.5", *[""] * 28, "-2"])
+    lines = [deliveries.SCAN_HEADER, full, "", str(2**63 - 1) + full[1:], str(2**63) + full[1:], full + " ", full + "\r,"]
+    points = ["1 1:2 3:4", "# note", "2 2:1 1:1"]
+    for end in ("", "\n", "\r\n", "\r"):
+        scans, broken = deliveries.parse_scan_lines(spark.createDataFrame([(x + end,) for x in lines], "line string"))
+        assert sorted((r.row_no, r.worst_fractal_dimension) for r in scans.collect()) == [(7, -2.0), (2**63 - 1, -2.0)]
+        assert sorted(r.reason for r in broken.collect()) == ["a field is not a number", "not 31 fields", "the row number is too large"]
+        parsed, broken = deliveries.parse_point_lines(spark.createDataFrame([(x + end,) for x in points], "line string"), 4)
+        assert [tuple(r) for r in parsed.collect()] == [(1.0, 4, [0, 2], [2.0, 4.0])] and broken.count() == 1

@@ -74,6 +74,12 @@ def test_pca_matches_numpy(spark, small_dir):
     assert np.allclose(comps.T @ comps, np.eye(3), atol=1e-9)
 
 
+def test_wide_components_agree_with_the_exact_ones(spark, small_dir):
+    exact, wide = ({r.scan_id: r.pcs for r in f(spark, small_dir).collect()} for f in (models.reduce_tumor_scans, models.reduce_wide_scans))
+    assert exact.keys() == wide.keys() and len(exact) > 100
+    assert all(np.allclose(exact[i], wide[i], atol=1e-3) for i in exact)
+
+
 def test_reduce_points_projects_uncentred(spark, small_dir):
     out = {r.point_id: r.pcs for r in models.reduce_points(spark, small_dir).collect()}
     rows = models.valid_points(spark, small_dir).select("point_id", vector_to_array("features").alias("f")).collect()
