@@ -27,12 +27,15 @@ def run_ratings_dedup(spark: SparkSession, source: str, sink: str, checkpoint: s
     def unseen(batch: DataFrame, folder: str) -> DataFrame:
         rows = batch.select(*RATING_COLUMNS).distinct().withColumn("received_on", F.to_date("received_at"))
         rows = rows.repartitionByRange("received_on").sortWithinPartitions("received_on")
+        stored = stored_rows(batch.sparkSession, sink, rows.schema)
+        if stored is None:
+            return rows
         # One row per day in the batch.
         days = [r[0] for r in rows.select("received_on").distinct().collect()]
         same_days = F.col("received_on").isin([d for d in days if d is not None])
         if None in days:
             same_days = F.coalesce(same_days, F.lit(False)) | F.col("received_on").isNull()
-        return rows_not_in(rows, stored_rows(batch.sparkSession, sink, rows.schema).where(same_days), RATING_COLUMNS)
+        return rows_not_in(rows, stored.where(same_days), RATING_COLUMNS)
 
     events = table_stream(spark, source, "movie_ratings", glob, max_files_per_trigger)
     return start_batches(events, sink, checkpoint, unseen, every)

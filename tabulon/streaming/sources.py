@@ -44,13 +44,13 @@ def table_stream(spark: SparkSession, folder: str, table: str, glob: str | None
     return reader.parquet(folder)
 
 
-def stored_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All rows below ``path``; none if nothing was written there yet."""
+def stored_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """All rows below ``path``; None if nothing was written there yet."""
     try:
         return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
-            return spark.createDataFrame([], schema)
+            return None
         raise
 
 
@@ -87,7 +87,8 @@ def start_sums(events: DataFrame, sink: str, checkpoint: str, sums: Callable[[Da
 
     def new_sums(batch: DataFrame, folder: str) -> DataFrame:
         rows = sums(batch)
-        return rows_not_in(rows, stored_rows(batch.sparkSession, folder, rows.schema), keys)
+        stored = stored_rows(batch.sparkSession, folder, rows.schema)
+        return rows if stored is None else rows_not_in(rows, stored, keys)
 
     return start_batches(events, sink, checkpoint, new_sums, every)
 
