@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tabulon.llm.shared_windows import Windows, covered, find_repeats, valid_windows, windows_in_rows
-from tabulon.llm.tables import keyed_texts, read_columns
+from tabulon.llm.tables import column, keyed_texts, read_columns
 
 #: Consecutive words of a repeated passage at least.
 REPEAT_WORDS = 35
@@ -116,14 +116,14 @@ def remove_repeats(docs: DataFrame, least: int = REPEAT_WORDS, text_col: str = "
                     gone = covered(repeats, len(words), shape)
                     value = b"".join(w for w, g in zip(words, gone.tolist(), strict=True) if not g).decode()
                 texts.append(value)
-            yield pa.record_batch([batch.column("row"), pa.array(texts, pa.string())], names=["row", "text"])
+            yield pa.record_batch([batch.column("row"), batch.column("no_text"), pa.array(texts, pa.string())], names=["row", "no_text", "text"])
 
-    row = F.struct(*[F.col(c) for c in docs.columns if c != text_col], F.col(text_col).isNull().alias("__no_text"))
-    packed = docs.select(row.alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    row, no_text = F.struct(*[column(c) for c in docs.columns if c != text_col]), F.col(text_col).isNull()
+    packed = docs.select(row.alias("row"), no_text.alias("no_text"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     found = find_repeated_words(packed, least)
     cleaned = found.mapInArrow(cut, packed.schema)
-    value = F.when(~F.col("row.__no_text"), F.col("text"))
-    return cleaned.select(*[value.alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
+    value = F.when(~F.col("no_text"), F.col("text"))
+    return cleaned.select(*[value.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def repeat_digests(docs: DataFrame, least: int = REPEAT_WORDS) -> DataFrame:

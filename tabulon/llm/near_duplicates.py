@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tabulon.llm.components import components
-from tabulon.llm.tables import keep, keyed_texts, read_columns, spread
+from tabulon.llm.tables import column, keep, keyed_texts, read_columns, spread
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: Signature entries: 0.3 percent of pairs at a similarity of 0.8 share no band, at 0.9 one in 180,000.
@@ -291,7 +291,7 @@ def keep_one_per_class(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) with one row of each near-duplicate class, that with the smallest doc_id."""
     first = near_duplicate_classes(docs, least).where("is_first").select("doc_id", *_KEY).distinct()
     text = F.coalesce("text", F.lit(""))
-    row = F.struct(*docs.columns).alias("row")
+    row = F.struct(*map(column, docs.columns)).alias("row")
     keyed = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"), row)
     same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("a") == F.col("text_a")) & (F.col("b") == F.col("text_b"))
     # Rows may repeat the first one in full.

@@ -191,15 +191,20 @@ def judge_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHO
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` (doc_id, text and any other columns) that :func:`judge_quality` keeps, with all columns."""
-    model = QualityModel(docs, labels)
+    """The rows of ``docs`` (doc_id, text and any other columns) that :func:`judge_quality` keeps, with all columns.
+
+    A null text counts as empty, which is rejected; repeated rows are judged alike.
+    """
+    model, at = QualityModel(docs, labels), docs.columns.index("text")
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
+            texts = [t or "" for t in batch.column(at).to_pylist()]
             yield batch.filter(pa.array(model.judge(texts, threshold)["kept"]))
 
-    return docs.mapInArrow(select, docs.schema)
+    # Numbered columns pass whatever their names hold, dots included.
+    numbered = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    return numbered.mapInArrow(select, numbered.schema).toDF(*docs.columns)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.session import new_output_dir, write_table
@@ -13,6 +13,11 @@ def read_columns(spark: SparkSession, tables_dir: str, table: str, *columns: str
     return spark.read.parquet(f"{tables_dir}/{table}.parquet").select(*columns)
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, also if there are dots in it."""
+    return F.col(f"`{name}`")
+
+
 def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id long, text string) of ``docs``; a null text counts as empty, other columns are left out."""
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
