@@ -9,12 +9,13 @@ the same place; that run is their anchor.  So three slim steps suffice:
 2. around those, take the windows in groups of a few neighbours.  All windows of
    a group share a core, and two texts can only share windows of a group if they
    have the same core.  What lies beside the core (its sides) tells windows apart;
-3. count equal groups; where a core has several kinds of sides, compare these
-   with a matcher (a suffix array or a Lempel-Ziv parse).  A core with more kinds
-   than a block holds is settled by counting its windows one by one.
+3. count equal groups and let a matcher (a Lempel-Ziv parse or a suffix array)
+   compare the sides of each core that occurs twice.  Of equal groups it sees two.
+   The windows of very common cores are dealt out one by one first, so that no
+   block outgrows a task.
 
-Hashes are shuffled, and sides only where a core has several kinds.  A bit set by
-chance in a bitmap adds work, never a match.
+Texts are never shuffled, only hashes and sides.  A bit set by chance in a bitmap
+adds work, never a match.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from tabulon.llm.tables import keep, spread
 
 #: Bits of the map of repeated anchors (16 MB), whatever the size of the corpus.
 MAP_BITS = 1 << 27
-#: Kinds of sides of one core that a matcher compares in memory; cores with more are counted window by window.
+#: Groups of one core that a matcher compares in memory; cores with more are dealt out window by window.
 BLOCK_KINDS = 5_000
 #: Symbols of a text that are hashed at a time.
 _SEGMENT = 1 << 18
@@ -225,8 +226,8 @@ def _pack(windows: np.ndarray) -> np.ndarray:
     return (windows.astype(np.int64) << np.arange(windows.shape[1])).sum(axis=1)
 
 
-def _settle(kinds: DataFrame, shape: Windows, symbol: type, matcher: Matcher) -> DataFrame:
-    """(core, kind, windows): a bit for each window of a kind that also occurs elsewhere."""
+def _settle(kinds: DataFrame, shape: Windows, symbol: type, matcher: Matcher, count_copies: bool) -> DataFrame:
+    """(core, kind, windows): a bit for each window of a kind that also occurs elsewhere, -1 if all of them do."""
     group = shape.group
 
     def unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -236,11 +237,19 @@ def _settle(kinds: DataFrame, shape: Windows, symbol: type, matcher: Matcher) ->
 
     def block(batch: pa.RecordBatch) -> pa.RecordBatch:
         cores, sides, left, right = unpack(batch)
-        found = np.repeat(batch.column("n").to_numpy()[:, None] > 1, group, axis=1)
-        several = np.flatnonzero(np.concatenate([[False], cores[1:] == cores[:-1]]) | np.concatenate([cores[1:] == cores[:-1], [False]]))
+        copied, found = batch.column("n").to_numpy() > 1, np.zeros((len(cores), group), bool)
+        if count_copies:
+            found[copied] = True
+        # Two copies stand for any number of them.
+        rows = np.arange(len(cores)) if count_copies else np.repeat(np.arange(len(cores)), 1 + copied)
+        near = cores[rows[1:]] == cores[rows[:-1]]
+        several = rows[np.concatenate([[False], near]) | np.concatenate([near, [False]])]
         if len(several):
+            # Both copies have the same windows.
             found[several] |= matcher(cores[several], sides[several], left[several], right[several])
-        return pa.record_batch({"core": batch.column("core"), "kind": batch.column("kind"), "windows": _pack(found & valid_windows(left, right, group))})
+        valid = valid_windows(left, right, group)
+        windows = np.where((found | ~valid).all(axis=1), -1, _pack(found & valid))
+        return pa.record_batch({"core": batch.column("core"), "kind": batch.column("kind"), "windows": windows})
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -259,27 +268,35 @@ def _settle(kinds: DataFrame, shape: Windows, symbol: type, matcher: Matcher) ->
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cores, sides, left, right = unpack(batch)
-            row, at = np.nonzero(valid_windows(left, right, group))
-            taken = batch.select(["core", "kind", "n"]).take(pa.array(row))
-            yield taken.append_column("at", pa.array(at)).append_column("code", pa.array(_run_hashes(windows_in_rows(cores, sides), group)[row, at].view(np.int64)))
+            valid = valid_windows(left, right, group)
+            row, at = np.nonzero(valid)
+            taken = batch.select(["core", "kind", "sides", "n"]).take(pa.array(row))
+            codes = _run_hashes(windows_in_rows(cores, sides), group)[row, at].view(np.int64)
+            yield taken.append_column("at", pa.array(at)).append_column("code", pa.array(codes)).append_column("valid", pa.array(_pack(valid)[row]))
 
-    many = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > BLOCK_KINDS).select("core")
-    few = spread(kinds.join(many, "core", "left_anti"), "core").sortWithinPartitions("core")
     result = "core long, kind long, windows long"
-    matched = few.mapInArrow(match, result)
-    windows = kinds.join(many, "core", "left_semi").select(*kinds.columns).mapInArrow(single, "core long, kind long, n long, at long, code long")
-    same = windows.groupBy("core", "at", "code").agg(F.sum("n").alias("total")).where("total > 1").drop("total")
-    one = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at").cast("int"))
-    counted = windows.join(same, ["core", "at", "code"]).groupBy("core", "kind").agg(F.bit_or(one).alias("windows"))
-    return matched.unionByName(counted).where("windows != 0")
-
-
-def find_repeats(docs: DataFrame, shape: Windows, symbols_of: Callable[[str], np.ndarray], symbol: type, matcher: Matcher) -> DataFrame:
+    few = spread(kinds.where("NOT common").drop("common"), "core").sortWithinPartitions("core")
+    matched = few.mapInArrow(match, result).where("windows != 0")
+    windows = kinds.where("common").drop("common").mapInArrow(single, "core long, kind long, sides binary, n long, at long, code long, valid long")
+    # A window's hash is the core of a block that holds this window alone.
+    alone = windows.groupBy("code", "at").agg(F.sum("n").alias("n"), F.min("sides").alias("sides")).where("n > 1")
+    left, right = (F.lit(group - 1) - F.col("at")).cast("int").alias("left"), F.col("at").cast("int").alias("right")
+    blocks = alone.select(F.col("code").alias("core"), F.col("at").alias("kind"), "sides", left, right, "n")
+    same = blocks.mapInArrow(match, result).where("windows != 0").select(F.col("core").alias("code"), F.col("kind").alias("at"))
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at").cast("int")))
+    found = windows.drop("sides", "n").join(same, ["code", "at"]).groupBy("core", "kind").agg(bits.alias("bits"), F.max("valid").alias("valid"))
+    return matched.union(found.select("core", "kind", F.when(F.col("bits") == F.col("valid"), F.lit(-1)).otherwise(F.col("bits")).alias("windows")))
+
+
+def find_repeats(
+    docs: DataFrame, shape: Windows, symbols_of: Callable[[str], np.ndarray], symbol: type, matcher: Matcher, count_copies: bool = False
+) -> DataFrame:
     """``docs`` (with a non-null ``text``) and ``repeats``: the windows of each text that start anywhere else too.
 
     ``symbols_of`` gives a text's symbols as an array of ``symbol`` (np.uint8
     for bytes, np.uint64 for hashes).  :func:`covered` reads ``repeats``, which
-    is null for a text without any.
+    is null for a text without any.  Only what ``matcher`` finds is a repeat; with
+    ``count_copies`` it is left out where groups are equal as a whole.
     """
     keyed = docs.withColumns({"text_a": F.xxhash64("text"), "text_b": F.xxhash64(F.lit(1), "text")})
     texts = keyed.select(*_TEXT_KEY, "text").where(F.octet_length("text") >= shape.size)
@@ -294,39 +311,47 @@ def find_repeats(docs: DataFrame, shape: Windows, symbols_of: Callable[[str], np
                     continue
                 start, end = top - left, np.minimum(len(symbols), top + shape.size)
                 _, one, same, times = np.unique(_mix(core) ^ kind, return_index=True, return_inverse=True, return_counts=True)
-                # Groups that recur within the text are repeats already; one of each stays to be found by other texts.
-                again = times[same] > 1
-                spans = merged(start[again], end[again])
-                sides = group_sides(symbols, top[one], shape, symbol)
-                n = np.where(times > 1, 2, n)
-                known = [pa.nulls(len(spans[0]), t) for t in (pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.int64())]
-                found = [core[one].view(np.int64), kind[one].view(np.int64), _binary(sides), left[one].astype(np.int32), right[one].astype(np.int32), n]
-                for places, columns in (((start[one], end[one]), found), (spans, known)):
-                    parts.append([pa.array(c) if isinstance(c, np.ndarray) else c for c in (*(p.astype(np.int32) for p in places), *columns)])
-                    rows.append(np.full(len(places[0]), row))
+                # One of the equal groups of a text goes to the matcher; the spans of all of them, joined, follow its result.
+                again = np.flatnonzero(times[same] > 1)
+                again = again[np.argsort(same[again], kind="stable")]
+                new = np.ones(len(again), bool)
+                new[1:] = (np.diff(same[again]) != 0) | (start[again[1:]] > end[again[:-1]])
+                first, last = again[new], again[np.append(new[1:], True)[: len(new)]]
+                sides, n = group_sides(symbols, top[one], shape, symbol), np.where(times > 1, 2, n)
+                compared = [_binary(sides), pa.array(right[one].astype(np.int32)), pa.array(n)]
+                repeated_here = [pa.nulls(len(first), t) for t in (pa.binary(), pa.int32(), pa.int64())]
+                for of, until, columns in ((one, one, compared), (first, last, repeated_here)):
+                    places = [pa.array(p.astype(np.int32)) for p in (start[of], end[until], left[of])]
+                    parts.append([*places, *(pa.array(c[of].view(np.int64)) for c in (core, kind)), *columns])
+                    rows.append(np.full(len(of), row))
             if parts:
                 taken = batch.select(_TEXT_KEY).take(pa.array(np.concatenate(rows)))
                 columns = [pa.concat_arrays(c) for c in zip(*parts, strict=True)]
-                yield pa.record_batch([*taken.columns, *columns], names=[*_TEXT_KEY, "start", "end", "core", "kind", "sides", "left", "right", "n"])
+                yield pa.record_batch([*taken.columns, *columns], names=[*_TEXT_KEY, "start", "end", "left", "core", "kind", "sides", "right", "n"])
 
-    schema = "text_a long, text_b long, start int, end int, core long, kind long, sides binary, left int, right int, n long"
+    schema = "text_a long, text_b long, start int, end int, left int, core long, kind long, sides binary, right int, n long"
     groups = keep(texts.mapInArrow(grouped, schema), "window_groups")
-    cores = groups.where("core IS NOT NULL").groupBy("core").agg(F.sum("n").alias("n"), F.min("kind").alias("kind"), F.max("kind").alias("last"))
-    cores = keep(cores.where("n > 1").select("core", "kind", (F.col("kind") != F.col("last")).alias("mixed")), "window_cores")
-    mixed = docs.sparkSession.sparkContext.broadcast(_bitmap(cores.where("mixed").select(F.col("core").alias("code"))))
+    compared = groups.where("n IS NOT NULL")
+    cores = compared.groupBy("core").agg(F.sum("n").alias("n"), F.min("kind").alias("kind"), F.max("kind").alias("last")).where("n > 1")
+    mixed = F.col("kind") != F.col("last")
+    cores = keep(cores.select("core", "kind", (mixed if count_copies else F.lit(True)).alias("matched"), (mixed & (F.col("n") > BLOCK_KINDS)).alias("common")), "window_cores")
+    matched, common = (docs.sparkSession.sparkContext.broadcast(_bitmap(cores.where(c).select(F.col("core").alias("code")))) for c in ("matched", "common"))
 
-    def several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(pa.array(_marked(batch.column("core").to_numpy().view(np.uint64), mixed.value)))
-
-    parts = groups.where("core IS NOT NULL").select("core", "kind", "sides", "left", "right", "n")
-    kinds = parts.mapInArrow(several, parts.schema).groupBy("core", "kind", "sides", "left", "right").agg(F.sum("n").alias("n"))
-    # Where a core has one kind only, all its windows are repeated.
-    settled = cores.where("NOT mixed").select("core", "kind", F.lit(-1).cast("long").alias("windows"))
-    settled = settled.union(_settle(kinds.join(cores.where("mixed").select("core"), "core", "left_semi"), shape, symbol, matcher))
+            taken = batch.take(pa.array(_marked(batch.column("core").to_numpy().view(np.uint64), matched.value)))
+            often = np.zeros(taken.num_rows, bool)
+            often[_marked(taken.column("core").to_numpy().view(np.uint64), common.value)] = True
+            yield taken.append_column("common", pa.array(often))
+
+    parts = compared.select("core", "kind", "sides", "left", "right", "n")
+    kinds = parts.mapInArrow(chosen, "core long, kind long, sides binary, left int, right int, n long, common boolean")
+    kinds = kinds.groupBy("core", "kind", "sides", "left", "right", "common").agg(F.sum("n").alias("n"))
+    settled = _settle(kinds, shape, symbol, matcher, count_copies)
+    if count_copies:
+        # Where a core has one kind only, all its windows are repeated.
+        settled = settled.union(cores.where("NOT matched").select("core", "kind", F.lit(-1).cast("long").alias("windows")))
     marks = groups.select(*_TEXT_KEY, "start", "end", "left", "core", "kind").join(settled, ["core", "kind"])
-    known = groups.where("core IS NULL").select(*_TEXT_KEY, "start", "end", F.lit(0).alias("left"), F.lit(-1).cast("long").alias("windows"))
-    marks = marks.select(*known.columns).union(known)
     repeats = marks.groupBy(*_TEXT_KEY).agg(F.collect_set(F.struct("start", "end", "left", "windows")).alias("repeats"))
     return keyed.join(repeats, _TEXT_KEY, "left").select(*docs.columns, "repeats")
 

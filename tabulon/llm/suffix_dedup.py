@@ -128,7 +128,7 @@ def repeated_bytes(docs: DataFrame, least: int = REPEAT_BYTES) -> DataFrame:
             made = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
             yield pa.record_batch([batch.column("doc_id"), *made], names=["doc_id", "n_bytes", "starts", "ends", "kept"])
 
-    found = find_repeats(keyed_texts(docs), shape, _bytes_of, np.uint8, suffix_array_matches)
+    found = find_repeats(keyed_texts(docs), shape, _bytes_of, np.uint8, suffix_array_matches, count_copies=True)
     return found.mapInArrow(cut, "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary")
 
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from tabulon.llm import shared_windows
-from tabulon.llm.lempel_ziv_dedup import remove_repeats, repeat_digests
+from tabulon.llm.lempel_ziv_dedup import _words_of, remove_repeats, repeat_digests
 from tabulon.llm.suffix_dedup import repeated_bytes, suffix_order
 from tests.llm.rows import ODD_TEXTS, documents
 
@@ -85,6 +85,17 @@ def test_words_equal_brute_force(spark, texts, least, kinds, monkeypatch):
     assert not got
 
 
+@pytest.mark.parametrize("kinds", [5000, 3])
+def test_only_what_the_matcher_finds_is_a_repeat(spark, texts, kinds, monkeypatch):
+    monkeypatch.setattr(shared_windows, "BLOCK_KINDS", kinds)
+    shape, table = shared_windows.Windows(12, 3, 2), documents(spark, [t or "" for t in texts])
+
+    def nothing(cores, sides, left, right):
+        return np.zeros((len(cores), shape.group), bool)
+
+    assert shared_windows.find_repeats(table, shape, _words_of, np.uint32, nothing).where("repeats IS NOT NULL").count() == 0
+
+
 def test_segments_find_the_same_groups(texts, monkeypatch):
     shape, everything = shared_windows.Windows(64, 16, 16), np.full(shared_windows.MAP_BITS // 64, -1, np.int64).view(np.uint64)
     symbols = np.frombuffer(" ".join(t or "" for t in texts).encode(), np.uint8)
