@@ -5,6 +5,9 @@ through one of a few keys: an end of its host with as many labels as some rule's
 host has, and a start of its path as long as some rule's path.  A blocked Bloom
 filter (one 64-bit word per block, so a lookup touches one word) drops nearly all
 keys that no rule lists; a hash join with the rules removes the rest.
+
+A list of single URLs, of any length, may stand beside the rules.  It is matched in
+the same two steps, by canonical URL: spellings that lead to the same page are one.
 """
 
 from __future__ import annotations
@@ -59,6 +62,45 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def _plain_escapes(text: Column) -> Column:
+    """``text`` with escaped letters, digits and ``-._~`` spelled out, and capital digits in all other escapes."""
+
+    def spelled(part: Column, at: Column) -> Column:
+        digits, rest = F.upper(F.substring(part, 1, 2)), part.substr(F.lit(3), F.length(part))
+        char = F.call_function("chr", F.conv(digits, 16, 10).cast("long"))
+        escape = F.when(char.rlike("^[A-Za-z0-9._~-]$"), char).otherwise(F.concat(F.lit("%"), digits))
+        return F.when(at == 0, part).when(part.rlike("^[0-9A-Fa-f]{2}"), F.concat(escape, rest)).otherwise(F.concat(F.lit("%"), part))
+
+    return F.when(text.contains("%"), F.array_join(F.transform(F.split(text, "%"), spelled), "")).otherwise(text)
+
+
+def _without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` segments followed."""
+
+    def follow(above: Column, segment: Column) -> Column:
+        up = F.slice(above, F.lit(1), F.greatest(F.size(above) - 1, F.lit(0)))
+        return F.when(segment == "..", up).when(segment == ".", above).otherwise(F.concat(above, F.array(segment)))
+
+    # A path that ends in a dot segment names a folder.
+    segments = F.split(F.regexp_replace(F.substring(path, 2, 1 << 30), r"(^|/)(\.\.?)$", "$1$2/"), "/")
+    followed = F.concat(F.lit("/"), F.array_join(F.aggregate(segments, F.array().cast("array<string>"), follow), "/"))
+    return F.when(path.contains("/."), followed).otherwise(path)
+
+
+def canonical_url(url: Column) -> Column:
+    """Host, path and query of ``url`` in one spelling; null for a null url or one without a host.
+
+    Scheme, fragment, the scheme's own port and a dot after the host are left out,
+    escapes are unified and dot segments followed; an empty path is ``/``.
+    """
+    scheme = F.lower(F.regexp_extract(url, r"(?s)^(.*?)://", 1))
+    port = F.when(scheme == "http", r":(80)?$").when(scheme == "https", r":(443)?$").otherwise(":$")
+    host = F.regexp_replace(F.regexp_replace(url_host(url), port, F.lit("")), r"\.(?=$|:)", "")
+    path = _without_dots(_plain_escapes(url_path(url)))
+    query = _plain_escapes(F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]+)", 1))
+    return F.when(host != "", F.concat(host, F.when(path == "", "/").otherwise(path), query))
+
+
 def _block(key: Column, blocks: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(blocks))
 
@@ -83,16 +125,36 @@ def might_be_listed(candidates: DataFrame, filter_blocks: DataFrame, blocks: int
     return found.where(F.col("word").bitwiseAND(bits) == bits).drop("block", "word")
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
+def _filter_size(keys: DataFrame) -> int:
+    return max(1, min(MAX_BLOCKS, keys.count() * _BITS_PER_KEY // 64))
+
+
+def listed_urls(urls: DataFrame, listed: DataFrame) -> DataFrame:
+    """The different canonical URLs (key) of ``urls`` (url) that are also in ``listed`` (url)."""
+    asked, known = (t.select(canonical_url(F.col("url")).alias("key")).where("key IS NOT NULL").distinct() for t in (urls, listed))
+    blocks = _filter_size(known)
+    return might_be_listed(asked, bloom_blocks(known, blocks), blocks).join(known, "key", "left_semi")
+
+
+def judge_urls(pages: DataFrame, rules: DataFrame, blocked: DataFrame | None = None) -> DataFrame:
     """Judge every row of ``pages`` (page_id, url) by ``rules`` (rule, verdict).
 
     A rule such as ``example.org/es/`` fits its host and all subdomains if the
     path starts with the rule's; of several the longest wins (of equally long
     ones the first in the alphabet).  Returns page_id, host, path, rule (null if
-    none fits) and verdict (``UNLISTED`` if none fits).  A null url, or one
-    without ``://``, has an empty host and path and fits no rule.  Repeated rows
-    are judged each; other columns are left out.
+    none fits) and verdict.  A URL that no rule fits is blocked if the ``url`` column
+    of ``blocked`` holds it in any spelling, else it gets ``UNLISTED``.  A null url,
+    or one without ``://``, has an empty host and path and fits nothing.  Repeated
+    rows are judged each; other columns are left out.
     """
+    if blocked is not None:
+        judged = judge_urls(pages.select(F.struct("page_id", "url").alias("page_id"), "url"), rules)
+        key = canonical_url(F.col("page_id.url"))
+        found = listed_urls(pages, blocked).withColumn("verdict_on_url", F.lit("block"))
+        # URLs without a key fit nothing; keys of their own deal them to all tasks.
+        judged = judged.withColumn("key", F.coalesce(key, F.xxhash64("page_id.page_id").cast("string"))).join(found, "key", "left")
+        verdict = F.when(F.col("rule").isNull(), F.coalesce("verdict_on_url", "verdict")).otherwise(F.col("verdict"))
+        return judged.select(F.col("page_id.page_id").alias("page_id"), "host", "path", "rule", verdict.alias("verdict"))
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     listed = rules.where(F.col("rule").contains("/")).groupBy("rule").agg(F.min("verdict").alias("verdict"))
     host, labels = F.substring_index("rule", "/", 1), F.size(F.split(F.substring_index("rule", "/", 1), r"\."))
@@ -107,14 +169,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     ]
     if not keys:
         return parts.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(UNLISTED)})
-    blocks = max(1, min(MAX_BLOCKS, listed.count() * _BITS_PER_KEY // 64))
+    blocks = _filter_size(listed)
     urls = parts.where("host != ''").select("host", "path").distinct()
     candidates = urls.select("host", "path", F.explode(F.array_compact(F.array(*keys))).alias("key"))
     possible = might_be_listed(candidates, bloom_blocks(listed.select(F.col("rule").alias("key")), blocks), blocks)
     hits = possible.join(listed, possible["key"] == listed["rule"])
     order = F.struct(-F.length("rule"), "rule")
     best = hits.groupBy("host", "path").agg(F.min_by(F.struct("rule", "verdict"), order).alias("best"))
-    judged = parts.join(best, ["host", "path"], "left")
+    # Pages without a host fit no rule; a place of their own deals them to all tasks.
+    place = F.when(F.col("host") == "", F.xxhash64("page_id")).otherwise(0).alias("place")
+    judged = parts.select("*", place).join(best.withColumn("place", F.lit(0).cast("long")), ["host", "path", "place"], "left")
     return judged.select("page_id", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(UNLISTED)).alias("verdict"))
 
 

@@ -54,6 +54,30 @@ def test_long_lists_pass_the_filter_and_no_rules_allow_all(spark):
     assert url_rules.judge_urls(table.limit(0), listed).count() == 0
 
 
+#: Made up for the test: (url, its canonical form).
+SPELLINGS = [
+    ("HTTP://Example.NET:80/a/./b/../c%7e%2fd?x=%41#top", "example.net/a/c~%2Fd?x=A"), ("https://example.net.:443", "example.net/"),
+    ("https://example.net:80/a%", "example.net:80/a%"), ("http://example.net/a/b/..", "example.net/a/"), ("http://example.net/../../a/.", "example.net/a/"),
+    ("http://example.net/%2e%2E/x/%zz?", "example.net/x/%zz"), ("http://example.net/a..b/.c//d", "example.net/a..b/.c//d"),
+    ("http://example.net/é%c3%a9", "example.net/é%C3%A9"), ("example.net/a", None), ("http:///a", None), (None, None), ("", None),
+]
+
+
+def test_spellings_of_a_page_are_one(spark):
+    table = pages(spark, [u for u, _ in SPELLINGS])
+    got = dict(table.select("page_id", url_rules.canonical_url(table["url"])).collect())
+    assert [got[i] for i in range(len(SPELLINGS))] == [c for _, c in SPELLINGS]
+
+
+def test_single_urls_are_blocked_beside_the_rules(spark):
+    urls = ["http://a.net/x/../y", "https://A.net:443/y#end", "http://a.net/y?z", "http://a.org/y", "http://b.com/de/1", None, None, "a.net/y", "http://a.net/z"]
+    blocked = spark.createDataFrame([("http://a.net/%79",), ("http://a.org/y",), (None,), ("x",), ("http://a.net/%79",)], "url string")
+    got = {r["page_id"]: (r["rule"], r["verdict"]) for r in url_rules.judge_urls(pages(spark, urls), rules(spark), blocked).collect()}
+    none = (None, "allow")
+    assert [got[i] for i in range(len(urls))] == [(None, "block"), (None, "block"), none, ("org/", "allow"), ("com/de/", "block"), none, none, none, none]
+    assert url_rules.judge_urls(pages(spark, urls), rules(spark), blocked.limit(0)).where("verdict = 'block'").count() == 1
+
+
 def test_archives_give_back_the_pages(spark, tmp_path, tiny_dir):
     found = [tuple(r) for r in spark.read.parquet(f"{tiny_dir}/pages.parquet").select("url", "html").collect()]
     odd = [("u", None), ("u", ""), (None, "same"), ("x\r\ny", "same"), ("é", "é" * 90_000), ("u", "same")]
