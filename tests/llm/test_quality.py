@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 from collections import Counter
 
@@ -43,6 +44,40 @@ def test_counts_equal_plain_loops(spark, tiny_dir):
     assert not got
 
 
+def plain_scores(texts: list, trusted: set[int]) -> list[float]:
+    """Mean log ratio of each text's hashed four-byte runs between the texts numbered in ``trusted`` and all of them."""
+    def buckets(text):
+        data = (text or "").encode()
+        return [int.from_bytes(data[i : i + 4], "big") * 0x9E3779B97F4A7C15 % 2**64 >> 48 for i in range(len(data) - 3)]
+
+    runs = [buckets(t) for t in texts]
+    raw, good = Counter(b for r in runs for b in r), Counter(b for i, r in enumerate(runs, 1) if i in trusted for b in r)
+    n, total, of_good = 1 << 16, sum(raw.values()), sum(good.values())
+
+    def ratio(bucket):
+        # One trusted run per bucket is added, dealt as in all texts.
+        share = (raw[bucket] + 1) / (total + n)
+        return math.log((good[bucket] + n * share) / (of_good + n) / share)
+
+    return [sum(map(ratio, r)) / max(1, len(r)) for r in runs]
+
+
+def test_scores_equal_plain_loops(spark, tiny_dir):
+    texts = TEXTS + [r[0] for r in spark.read.parquet(f"{tiny_dir}/documents.parquet").orderBy("doc_id").select("text").collect()]
+    trusted = set(range(25, len(texts), 3))
+    labels = spark.createDataFrame([(i, int(i in trusted)) for i in range(1, len(texts) + 1)] + [(30, None), (None, 1)], "doc_id long, quality int")
+    threshold = -0.05
+    got = {r["doc_id"]: r for r in judge_quality(documents(spark, texts), labels, threshold).collect()}
+    verdicts = set()
+    for doc_id, score in enumerate(plain_scores(texts, trusted), 1):
+        row = got[doc_id]
+        assert row["score"] == pytest.approx(score, abs=1e-5)
+        if abs(score - threshold) > 1e-5:
+            assert row["kept"] == (not row["base_failed"] and score > threshold)
+            verdicts.add((row["base_failed"], row["kept"]))
+    assert verdicts == {(True, False), (False, False), (False, True)}
+
+
 def test_verdicts_agree_with_held_out_labels(spark, medium_dir):
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet").select("doc_id", "quality")
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
