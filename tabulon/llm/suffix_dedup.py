@@ -7,6 +7,9 @@ up within their own group, further the more often they are pointed to.  In the
 end a group holds the suffixes with the same longest Lyndon prefix.  Then, going
 up the order, each placed suffix puts the ones before it in their groups' next
 free places by the same pointers.
+
+The suffix array compares passages that differ in part.  Passages that are equal as
+a whole are found by counting their hashes, which is far cheaper.
 """
 
 from __future__ import annotations
