@@ -91,6 +91,15 @@ def build_index(docs: DataFrame) -> DataFrame:
     return keyed_texts(docs).where("doc_id IS NOT NULL").mapInArrow(index, INDEX_SCHEMA)
 
 
+def write_index(docs: DataFrame) -> DataFrame:
+    """The index of ``docs``, written once and read back.
+
+    A row holds the postings of many megabytes of text.  Each has a file of its
+    own, so a task holds one of them at a time however many it reads.
+    """
+    return keep(build_index(docs), "lexical_index", rows_per_file=1)
+
+
 def summed(lists: list[Scores], k: int) -> Scores:
     """One list with the total score of every document of ``lists``."""
     places, which = np.unique(np.concatenate([s.places for s in lists]), return_inverse=True)
@@ -235,5 +244,5 @@ def search(index: DataFrame, items: DataFrame, k: int = RESULTS, id_col: str = "
 
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 documents closest to each benchmark item by their words, to look for leaked test questions."""
-    index = keep(build_index(read_columns(spark, tables_dir, "documents", "doc_id", "text")), "lexical_index")
+    index = write_index(read_columns(spark, tables_dir, "documents", "doc_id", "text"))
     return search(index, read_columns(spark, tables_dir, "benchmark", "item_id", "text"))

@@ -32,10 +32,10 @@ def spread(df: DataFrame, *columns: str) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
 
 
-def keep(df: DataFrame, job: str) -> DataFrame:
+def keep(df: DataFrame, job: str, rows_per_file: int = 0) -> DataFrame:
     """Write ``df`` once to the shared folder and return it read back.
 
     Later steps then re-read files instead of repeating the work, also after an
-    executor is lost.
+    executor is lost.  For ``rows_per_file`` see :func:`write_table`.
     """
-    return write_table(df, new_output_dir(df.sparkSession, f"llm/{job}"))
+    return write_table(df, new_output_dir(df.sparkSession, f"llm/{job}"), rows_per_file=rows_per_file)

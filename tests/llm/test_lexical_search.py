@@ -8,8 +8,9 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from tabulon.llm.lexical_search import Scores, best_documents, build_index, search
+from tabulon.llm.lexical_search import Scores, best_documents, build_index, search, write_index
 from tests.llm.rows import ODD_TEXTS, documents
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -75,3 +76,9 @@ def test_skipping_keeps_the_best():
         want = order[totals[order] > 0][:k]
         places, scores = best_documents(lists, k, int(rng.integers(0, n)), int(rng.integers(1, 9)))
         assert places.tolist() == want.tolist() and scores.tolist() == totals[want].tolist()
+
+
+def test_written_index_has_one_row_per_file(spark):
+    docs = spark.range(25_000).selectExpr("id AS doc_id", "concat('word ', id) AS text").coalesce(1)
+    files = [r["count"] for r in write_index(docs).groupBy(F.input_file_name()).count().collect()]
+    assert len(files) > 1 and set(files) == {1}
