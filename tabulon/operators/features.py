@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, PCA, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.functions import keyed_fraction
@@ -69,6 +70,24 @@ def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataF
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error").transform(df)
 
 
+def sparse_features(cols: Sequence[str], categories: dict[str, int]) -> Column:
+    """The numbers in ``cols`` as one vector, with those in ``categories`` (index column: number of values) one-hot.
+
+    A null index, for a value unseen in fitting, is all zeros.  OneHotEncoder and
+    VectorAssembler give the same vectors, but also keep a name for every slot in
+    the plan, which takes the longer the more categories there are.
+    """
+    starts = np.cumsum([0, *[categories.get(c, 1) for c in cols]]).tolist()
+    one_hot = [c in categories for c in cols]
+
+    @F.udf(VectorUDT())
+    def features(*row):
+        slots = [(at + v, 1.0) if hot else (at, float(v)) for at, v, hot in zip(starts, row, one_hot) if v is not None]
+        return SparseVector(starts[-1], [(at, v) for at, v in slots if v])
+
+    return features(*cols)
+
+
 def scale(df: DataFrame, col: str = "features", out: str = "scaled", with_mean: bool = False):
     """Divide each feature by its sample standard deviation (0 where it is 0)."""
     model = StandardScaler(inputCol=col, outputCol=out, withStd=True, withMean=with_mean).fit(df)
