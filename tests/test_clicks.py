@@ -3,7 +3,9 @@
 import math
 import random
 
-from tabulon.operators.features import index_by_frequency
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+
+from tabulon.operators.features import index_by_frequency, sparse_features
 from tabulon.operators.thresholds import threshold_counts
 from tabulon.plans import clicks, features, models
 from tabulon.sources import read_table
@@ -68,3 +70,14 @@ def test_report_agrees_with_the_confusion_matrix(spark, small_dir):
     assert all(report[i].caught >= report[i + 1].caught for i in range(100)) and report[100].precision is None
     scores = [(r.probability, r.clicked_on_ad) for r in models.ad_click_scores(spark, small_dir).collect()]
     assert math.isclose(half.auc, plain_area(scores), abs_tol=0.001)
+
+
+def test_sparse_features_are_those_of_the_encoder_without_names(spark):
+    rows = spark.createDataFrame([(0.0, 1, 5), (2.5, 0, 0), (1.0, 2, 7)], "a double, kind int, b int")
+    encoded = OneHotEncoder(inputCols=["kind"], outputCols=["slots"], dropLast=False).fit(rows).transform(rows)
+    want = VectorAssembler(inputCols=["a", "slots", "b"], outputCol="features").transform(encoded).select("features").collect()
+    got = rows.select(sparse_features(["a", "kind", "b"], {"kind": 3}).alias("features"))
+    assert [r[0].toArray().tolist() for r in got.collect()] == [r[0].toArray().tolist() for r in want]
+    assert not got.schema["features"].metadata
+    unseen = spark.sql("SELECT 1.0D a, CAST(NULL AS INT) kind, 2 b").select(sparse_features(["a", "kind", "b"], {"kind": 3})).first()[0]
+    assert unseen.toArray().tolist() == [1, 0, 0, 0, 2]
