@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tabulon.operators import similarity
 from tabulon.operators.similarity import likely_strong_pairs, pair_totals, totals_of_pairs, user_item_totals
 from tabulon.plans import movies
 from tabulon.sources import read_table
@@ -207,3 +208,18 @@ def test_leaving_out_weak_items_keeps_strong_pairs(spark, small_dir):
 
 def test_scores_stay_within_one(spark, small_dir):
     assert movies.movie_pair_similarity(spark, small_dir).where("abs(score) > 1").isEmpty()
+
+
+def test_neighbours_from_single_rows_equal_those_from_totals(spark):
+    # Made-up ratings with repeats, also of the target.
+    rows = [(u, m, float((u * m) % 5 + n)) for u in range(1, 9) for m in range(1, 6) for n in range((u + m) % 3)] + [(1, 7, None), (1, 7, 2.0), (1, 7, 4.0), (2, 7, 3.0)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    single, summed = (sorted(map(tuple, similarity.neighbours_of(t, 7).collect())) for t in (similarity.rating_totals(ratings), similarity.user_item_totals(ratings)))
+    assert single and [(i, n) for i, _, n in single] == [(i, n) for i, _, n in summed]
+    assert all(abs(a[1] - b[1]) < 1e-12 for a, b in zip(single, summed, strict=True))
+
+
+def test_rater_sketches_fall_back_to_sorting(spark, small_dir):
+    """Plain hash aggregates keep a sketch of full size for every movie."""
+    plan = movies.approx_distinct_raters(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan
