@@ -223,3 +223,12 @@ def test_rater_sketches_fall_back_to_sorting(spark, small_dir):
     """Plain hash aggregates keep a sketch of full size for every movie."""
     plan = movies.approx_distinct_raters(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ObjectHashAggregate" in plan
+
+
+def test_tasks_grow_with_the_pairs(spark, monkeypatch):
+    # made-up ratings: 20 users with the same 30 movies, so 9,000 pairs
+    totals = user_item_totals(_ratings(spark, [(u, m, 1.0 + (u + m) % 4) for u in range(20) for m in range(30)]))
+    whole = {r[:2]: r[2:] for r in pair_totals(totals).collect()}
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 100)
+    assert similarity.pairs_by_item(totals).rdd.getNumPartitions() >= 90
+    assert {r[:2]: r[2:] for r in pair_totals(totals).collect()} == whole and len(whole) == 30 * 29 // 2
