@@ -232,3 +232,15 @@ def test_tasks_grow_with_the_pairs(spark, monkeypatch):
     monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 100)
     assert similarity.pairs_by_item(totals).rdd.getNumPartitions() >= 90
     assert {r[:2]: r[2:] for r in pair_totals(totals).collect()} == whole and len(whole) == 30 * 29 // 2
+
+
+def test_repeated_rows_elsewhere_lift_no_movie(spark):
+    # made-up ratings: both raters of movies 1 and 2 rated movie 9 twice, movie 3 has one such rater
+    rows = [(u, m, 3.0) for u in (1, 2) for m in (1, 2, 9, 9)] + [(3, 3, 4.0), (3, 8, 4.0), (3, 9, 4.0), (3, 9, 5.0)]
+    totals = user_item_totals(_ratings(spark, rows))
+    kept = {n: {r.item for r in similarity.items_with_strong_pairs(totals, n).collect()} for n in (1, 2, 3)}
+    # Movie 9 stays by its own six rows.
+    assert kept == {1: {1, 2, 3, 8, 9}, 2: {1, 2, 9}, 3: {1, 2, 9}}
+    # A user's repeated rows of movie 7 do not lift movies of users without them.
+    more = totals.union(user_item_totals(_ratings(spark, [(4, 5, 1.0), (4, 6, 1.0), (4, 6, 1.0), (5, 5, 1.0), (5, 7, 1.0), (5, 7, 1.0)])))
+    assert 5 not in {r.item for r in similarity.items_with_strong_pairs(more, 3).collect()}
