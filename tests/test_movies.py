@@ -244,3 +244,10 @@ def test_repeated_rows_elsewhere_lift_no_movie(spark):
     # A user's repeated rows of movie 7 do not lift movies of users without them.
     more = totals.union(user_item_totals(_ratings(spark, [(4, 5, 1.0), (4, 6, 1.0), (4, 6, 1.0), (5, 5, 1.0), (5, 7, 1.0), (5, 7, 1.0)])))
     assert 5 not in {r.item for r in similarity.items_with_strong_pairs(more, 3).collect()}
+
+
+def test_totals_of_pairs_are_those_of_all_pairs(spark, small_dir):
+    totals = user_item_totals(read_table(spark, small_dir, "movie_ratings"))
+    whole = pair_totals(totals)
+    some = whole.where("(item_a + item_b) % 7 = 0").select("item_a", "item_b")
+    assert sorted(totals_of_pairs(totals, some).collect()) == sorted(whole.where("(item_a + item_b) % 7 = 0").collect())
