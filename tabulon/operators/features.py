@@ -77,13 +77,22 @@ def sparse_features(cols: Sequence[str], categories: dict[str, int]) -> Column:
     VectorAssembler give the same vectors, but also keep a name for every slot in
     the plan, which takes the longer the more categories there are.
     """
-    starts = np.cumsum([0, *[categories.get(c, 1) for c in cols]]).tolist()
-    one_hot = [c in categories for c in cols]
-
-    @F.udf(VectorUDT())
-    def features(*row):
-        slots = [(at + v, 1.0) if hot else (at, float(v)) for at, v, hot in zip(starts, row, one_hot) if v is not None]
-        return SparseVector(starts[-1], [(at, v) for at, v in slots if v])
+    starts = np.cumsum([0, *[categories.get(c, 1) for c in cols]])
+    one_hot = np.array([c in categories for c in cols])
+
+    @F.arrow_udf(VectorUDT())
+    def features(*columns: pa.Array) -> pa.Array:
+        given = np.column_stack([c.is_valid().to_numpy(zero_copy_only=False) for c in columns])
+        numbers = np.column_stack([c.fill_null(0).to_numpy(zero_copy_only=False).astype(float) for c in columns])
+        slots = starts[:-1] + np.where(one_hot, numbers, 0).astype(np.int64)
+        values = np.where(one_hot, 1.0, numbers)
+        kept = given & (values != 0)
+        ends = pa.array(np.concatenate([[0], np.cumsum(kept.sum(axis=1))]), pa.int32())
+        # Sparse vectors in the columns that Spark stores them in.
+        return pa.StructArray.from_arrays([
+            pa.array(np.zeros(len(kept)), pa.int8()), pa.array(np.full(len(kept), starts[-1]), pa.int32()),
+            pa.ListArray.from_arrays(ends, pa.array(slots[kept], pa.int32())), pa.ListArray.from_arrays(ends, pa.array(values[kept])),
+        ], ["type", "size", "indices", "values"])
 
     return features(*cols)
 

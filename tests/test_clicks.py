@@ -81,3 +81,11 @@ def test_sparse_features_are_those_of_the_encoder_without_names(spark):
     assert not got.schema["features"].metadata
     unseen = spark.sql("SELECT 1.0D a, CAST(NULL AS INT) kind, 2 b").select(sparse_features(["a", "kind", "b"], {"kind": 3})).first()[0]
     assert unseen.toArray().tolist() == [1, 0, 0, 0, 2]
+
+
+def test_sparse_features_are_built_batch_by_batch(spark):
+    rows = spark.createDataFrame([(-0.0, 1), (None, 0), (float("nan"), None)], "a double, kind int").coalesce(1)
+    made = rows.select(sparse_features(["a", "kind"], {"kind": 2}).alias("features"))
+    assert [r[0].indices.tolist() for r in made.collect()] == [[2], [1], [0]]
+    plan = made._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
