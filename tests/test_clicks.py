@@ -8,6 +8,7 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from tabulon.operators.features import index_by_frequency, sparse_features
 from tabulon.operators.thresholds import threshold_counts
 from tabulon.plans import clicks, features, models
+from tabulon.session import write_table
 from tabulon.sources import read_table
 from tests.sql_check import assert_matches_sql, rows_match, duck
 from tests.util import dirs_fixture
@@ -89,3 +90,25 @@ def test_sparse_features_are_built_batch_by_batch(spark):
     assert [r[0].indices.tolist() for r in made.collect()] == [[2], [1], [0]]
     plan = made._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+
+
+def test_click_model_is_fitted_on_no_more_partitions_than_cores(spark, tiny_dir, monkeypatch):
+    partitions, stage = [], models._logistic_stage()
+
+    class Stage:
+        def fit(self, rows):
+            partitions.append(rows.rdd.getNumPartitions())
+            return stage.fit(rows)
+
+    def many_files(df, path):
+        return write_table(df.repartition(40), path)
+
+    monkeypatch.setattr(models, "_logistic_stage", Stage)
+    monkeypatch.setattr(models, "write_table", many_files)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        assert models.ad_click_scores(spark, tiny_dir).count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert 0 < partitions[0] <= spark.sparkContext.defaultParallelism
