@@ -251,3 +251,30 @@ def test_totals_of_pairs_are_those_of_all_pairs(spark, small_dir):
     whole = pair_totals(totals)
     some = whole.where("(item_a + item_b) % 7 = 0").select("item_a", "item_b")
     assert sorted(totals_of_pairs(totals, some).collect()) == sorted(whole.where("(item_a + item_b) % 7 = 0").collect())
+
+
+def test_stored_pairs_take_batches_without_moving(spark, tmp_path):
+    # made-up ratings: repeats, a null, movies and users that only later batches bring, and a batch without any row
+    rows = [(u, m, float((u * m) % 5 + n)) for u in range(1, 13) for m in range(1, 10) for n in range((u + 2 * m) % 3)] + [(1, 2, None)]
+    parts = [[r for r in rows if (r[0] + r[1] * r[1]) % 4 == k and r[1] < 7 + k] for k in range(3)]
+    store = movies.create_pair_store(spark, str(tmp_path / "store"), _ratings(spark, parts[0]), "b0")
+    for k, part in enumerate([*parts[1:], []], 1):
+        assert movies.apply_pair_batch(store, _ratings(spark, part), f"b{k}")
+    merged = movies.read_pair_similarity(store)
+    assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+    want = {r[:2]: r[2:] for r in movies.pair_similarity(_ratings(spark, sum(parts, []))).collect()}
+    got = {r[:2]: r[2:] for r in merged.collect()}
+    assert got.keys() == want.keys() and len(want) > 20
+    assert all(got[k][1] == want[k][1] and math.isclose(got[k][0], want[k][0], rel_tol=1e-9) for k in want)
+
+
+def test_heavy_users_add_the_same_pairs(spark, small_dir):
+    totals = user_item_totals(read_table(spark, small_dir, "movie_ratings"))
+    old, batch = totals.where("(user + item) % 5 > 0"), totals.where("(user + item) % 5 = 0")
+    order = similarity.item_raters(totals)
+    plain, salted = ({r[:2]: r[2:] for r in similarity.added_pair_totals(old, batch, order, 8, budget).collect()} for budget in (2_000_000, 300))
+    assert plain.keys() == salted.keys() and all(math.isclose(x, y, rel_tol=1e-9) for k in plain for x, y in zip(plain[k], salted[k]))
+    # Ratings that no shorter type holds are as exact as others.
+    long = _ratings(spark, [(1, 1 << 40, 0.1), (1, 2, 1e300), (2, 1 << 40, 0.7), (2, 3, 1 / 3)])
+    sums = {r.item_a: r.sxy for r in pair_totals(user_item_totals(long)).collect()}
+    assert sums == {2: 0.1 * 1e300, 3: 0.7 * (1 / 3)}

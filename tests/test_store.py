@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tabulon.operators.store import ConcurrentCommit, VersionedStore
+from tabulon.operators.store import Clustered, ConcurrentCommit, VersionedStore
 
 
 def test_commits_layers_and_ledger(spark, tmp_path):
@@ -50,3 +50,24 @@ def test_only_a_missing_log_counts_as_empty(spark, tmp_path):
     (tmp_path / "broken" / "_log" / "part-0.parquet").write_bytes(b"broken log")
     with pytest.raises(Exception, match="part-0"):
         store.current_version()
+
+
+def test_clustered_layers_combine_where_they_lie(spark, tmp_path):
+    layout = {"t": Clustered("a bigint, b bigint, v bigint", ("a", "b"))}
+    rows = spark.range(500).selectExpr("id % 50 a", "id % 7 b", "id v")
+    store = VersionedStore(spark, str(tmp_path / "it's a store"), layout)
+    store.commit({"t": rows.repartition(5, "a")}, "b0", buckets=5)
+    store.commit({"t": rows.where("a < 9")}, "b1", kind="delta")
+    store.commit({"t": rows.where("a < 0")}, "b2", kind="delta")
+
+    def summed(df):
+        return df.groupBy("a", "b").agg(F.sum("v").alias("v"))
+
+    again = VersionedStore(spark, store.path, layout)
+    merged = summed(again.read_layers("t"))
+    assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+    want = sorted(summed(rows.union(rows.where("a < 9"))).collect())
+    assert sorted(merged.collect()) == want and len(want) == 350
+    again.compact({"t": summed}, "c0")
+    assert sorted(again.read_layers("t").collect()) == want and again.read("t").count() == 350
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("store_")]
